@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -127,32 +129,74 @@ def fit_kmeans(df: DataFrame, k: int, seed: int, features_col: str = "features",
                   tol=tol).fit(df)
 
 
-def lloyd(df: DataFrame, cols: Sequence[str], start: Sequence[tuple[int, Sequence[float]]], max_rounds: int = 20,
-          tol: float = 1e-4) -> tuple[list[tuple[int, list[float]]], int]:
-    """Lloyd's algorithm from fixed centres; returns the final centres and rounds run.
+def _partial_sums(centres: np.ndarray):
+    """mapInPandas body: per partition, each centre's row count, coordinate sums and cost."""
+
+    def run(batches):
+        k, dim = centres.shape
+        count = np.zeros(k, dtype=np.int64)
+        sums = np.zeros((k, dim))
+        cost = np.zeros(k)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["v"].to_numpy()).astype(float)
+            d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+            nearest = d.argmin(axis=1)
+            count += np.bincount(nearest, minlength=k)
+            np.add.at(sums, nearest, x)
+            cost += np.bincount(nearest, weights=d[np.arange(len(x)), nearest], minlength=k)
+        yield pd.DataFrame({"idx": np.arange(k), "n": count, "sums": list(sums), "cost": cost})
+
+    return run
+
+
+def _round_stats(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One distributed pass: counts, coordinate sums and within-costs per centre index."""
+    partial = vectors.mapInPandas(_partial_sums(centres), "idx int, n long, sums array<double>, cost double")
+    dims = centres.shape[1]
+    totals = partial.groupBy("idx").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+        *[F.sum(F.col("sums")[j]).alias(f"s{j}") for j in range(dims)],
+    ).collect()
+    k = centres.shape[0]
+    count, cost, sums = np.zeros(k, dtype=np.int64), np.zeros(k), np.zeros((k, dims))
+    for r in totals:
+        i = int(r["idx"])
+        count[i], cost[i] = int(r["n"]), float(r["cost"])
+        sums[i] = [float(r[f"s{j}"]) for j in range(dims)]
+    return count, sums, cost
+
 
-    Each round is one distributed aggregate (per-centre sums and counts, at
-    most one row per centre).  A centre that receives no rows stays put.  The
-    loop stops after ``max_rounds`` or once no centre moved more than ``tol``.
+def lloyd(df: DataFrame, cols: Sequence[str], start: Sequence[tuple[int, Sequence[float]]], max_rounds: int = 20,
+          tol: float = 1e-4) -> tuple[list[tuple[int, list[float]]], dict[int, int], dict[int, float], int]:
+    """Lloyd's algorithm from fixed centres.
+
+    Each round is one distributed pass: every task assigns its rows to the
+    nearest centre (ties to the smaller index) with NumPy and emits, per
+    centre, a count, coordinate sums and cost -- at most k rows per task,
+    summed by an aggregate.  A centre that receives no rows stays put.  The
+    loop stops after ``max_rounds`` rounds or once no centre moved more than
+    ``tol``.  Returns the final centres, their sizes and within-costs under
+    the final assignment, and the number of rounds run.
     """
-    centres = [(label, list(coords)) for label, coords in start]
+    labels = [label for label, _ in start]
+    centres = np.array([list(coords) for _, coords in start], dtype=float)
+    vectors = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("v"))
     rounds = 0
     for _ in range(max_rounds):
         rounds += 1
-        assigned = assign_nearest(df.select(*cols), cols, centres)
-        sums = assigned.groupBy("cluster_id").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        means = {int(r["cluster_id"]): [float(r[c]) for c in cols] for r in sums}
-        moved = 0.0
-        updated = []
-        for label, coords in centres:
-            new = means.get(label, coords)
-            shift = sum((a - b) ** 2 for a, b in zip(new, coords)) ** 0.5
-            moved = max(moved, shift)
-            updated.append((label, new))
-        centres = updated
-        if moved <= tol:
+        count, sums, _cost = _round_stats(vectors, centres)
+        moved_to = np.where(count[:, None] > 0, sums / np.maximum(count, 1)[:, None], centres)
+        shift = np.sqrt(((moved_to - centres) ** 2).sum(axis=1)).max() if len(centres) else 0.0
+        centres = moved_to
+        if shift <= tol:
             break
-    return centres, rounds
+    count, _sums, cost = _round_stats(vectors, centres)
+    final = [(label, [float(v) for v in centres[i]]) for i, label in enumerate(labels)]
+    sizes = {label: int(count[i]) for i, label in enumerate(labels)}
+    costs = {label: float(cost[i]) for i, label in enumerate(labels)}
+    return final, sizes, costs, rounds
 
 
 def centre_table(spark, centres: Sequence[tuple[int, Sequence[float]]], sizes: dict[int, int],

@@ -63,7 +63,11 @@ class CleanCatalog:
 
 def clean_shows(tables: CatalogTables) -> DataFrame:
     """Current show records, labelled, dated and restricted to decades 1900-2020 or none."""
-    current = current_records(tables.shows)
+    return label_current_shows(current_records(tables.shows), tables)
+
+
+def label_current_shows(current: DataFrame, tables: CatalogTables) -> DataFrame:
+    """Label and date current records (show_id already a 64-bit key); apply the decade range."""
     labelled = label_links(label_links(current, tables.status_types, "status_id"), tables.show_types, "type_id")
     dated = labelled.join(first_air_dates(tables.air_dates), "show_id", "left")
     return (
@@ -84,13 +88,15 @@ def clean_shows(tables: CatalogTables) -> DataFrame:
     )
 
 
-def build_clean_catalog(tables: CatalogTables) -> CleanCatalog:
+def build_clean_catalog(tables: CatalogTables, current: DataFrame | None = None) -> CleanCatalog:
+    """Factor the clean catalog; ``current`` replaces the record choice over ``tables.shows``."""
     genre_links = label_links(tables.genres, tables.genre_types, "genre_type_id").select("show_id", "genre_name")
     network_links = label_links(tables.networks, tables.network_types, "network_type_id").select(
         "show_id", "network_name"
     )
+    shows = clean_shows(tables) if current is None else label_current_shows(current, tables)
     return CleanCatalog(
-        shows=clean_shows(tables),
+        shows=shows,
         votes=tables.show_votes.select("show_id", "vote_average", "vote_count"),
         genre_links=genre_links,
         network_links=network_links,
