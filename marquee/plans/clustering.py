@@ -71,13 +71,20 @@ class ClusterRun:
     paths: dict[str, str]
 
 
+def _prepared(spark: SparkSession, source: str, with_popularity: bool):
+    """Feature rows (persisted once) and their standardized vectors (persisted), plus feature names."""
+    catalog = load_clean_catalog(spark, source)
+    labels = catalog.genre_labels()
+    cols = clustering_features(labels, with_popularity)
+    features = build_features(catalog, labels).persist(StorageLevel.MEMORY_AND_DISK)
+    data = scaled_features(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    return labels, cols, features, data
+
+
 def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int = CLUSTER_K,
                         seed: int = CLUSTER_SEED) -> ClusterRun:
     """Standardize, fit, assign; write shows_clustered, cluster sizes and centres under ``output``."""
-    catalog = load_clean_catalog(spark, source)
-    labels = catalog.genre_labels()
-    cols = clustering_features(labels)
-    data = scaled_features(build_features(catalog, labels), cols).persist(StorageLevel.MEMORY_AND_DISK)
+    labels, cols, features, data = _prepared(spark, source, with_popularity=True)
     try:
         model = fit_kmeans(data, k, seed)
         assigned = model.transform(data)
@@ -96,6 +103,7 @@ def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int =
         write_parquet(size_df, paths["cluster_sizes"])
     finally:
         data.unpersist()
+        features.unpersist()
     return ClusterRun(
         clustered=spark.read.parquet(paths["shows_clustered"]),
         silhouette=score,
@@ -105,31 +113,38 @@ def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int =
     )
 
 
+def _sweep_run(data: DataFrame, k: int, seed: int, rows: int, n_features: int,
+               clock: Callable[[], dt.datetime]) -> tuple:
+    model = fit_kmeans(data, k, seed)
+    assigned = model.transform(data)
+    cost = float(model.summary.trainingCost)
+    score = silhouette(assigned, "cluster_id", features_col="features")
+    sizes = assigned.groupBy("cluster_id").count().agg(F.min("count"), F.max("count")).first()
+    return (
+        clock().strftime("%Y-%m-%d %H:%M"), int(k), int(seed), round(cost, 2),
+        None if score is None else round(score, 4), int(rows), n_features, int(sizes[0]), int(sizes[1]),
+    )
+
+
 def kmeans_sweep(spark: SparkSession, source: str, ks: Sequence[int] = SWEEP_KS,
                  seeds: Sequence[int] = SWEEP_SEEDS,
-                 clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
-    """Fit every (k, seed) on one persisted standardized input; one log row per run."""
-    catalog = load_clean_catalog(spark, source)
-    labels = catalog.genre_labels()
-    cols = clustering_features(labels, with_popularity=False)
-    data = scaled_features(build_features(catalog, labels), cols).persist(StorageLevel.MEMORY_AND_DISK)
-    runs = []
+                 clock: Callable[[], dt.datetime] = dt.datetime.now, parallel_fits: int = 3) -> DataFrame:
+    """Fit every (k, seed) on one persisted standardized input; one log row per run, in grid order.
+
+    Fits are independent distributed jobs, so up to ``parallel_fits`` of them
+    are submitted at once from driver threads and share the executors.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    _labels, cols, features, data = _prepared(spark, source, with_popularity=False)
     try:
         rows = data.count()
-        for k in ks:
-            for seed in seeds:
-                model = fit_kmeans(data, k, seed)
-                assigned = model.transform(data)
-                cost = float(model.summary.trainingCost)
-                score = silhouette(assigned, "cluster_id", features_col="features")
-                sizes = assigned.groupBy("cluster_id").count().agg(F.min("count"), F.max("count")).first()
-                runs.append((
-                    clock().strftime("%Y-%m-%d %H:%M"), int(k), int(seed), round(cost, 2),
-                    None if score is None else round(score, 4), int(rows), len(cols),
-                    int(sizes[0]), int(sizes[1]),
-                ))
+        grid = [(k, seed) for k in ks for seed in seeds]
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            runs = list(pool.map(lambda ks_: _sweep_run(data, ks_[0], ks_[1], rows, len(cols), clock), grid))
     finally:
         data.unpersist()
+        features.unpersist()
     return spark.createDataFrame(runs, RUN_LOG_SCHEMA)
 
 
