@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.keys import parse_show_key
-from marquee.operators.ordering import first_per_key
+from marquee.operators.ordering import first_per_key, sort_key_struct
 
 # Record choice among a show's records: newest export first, then the most
 # popular, then the smallest name; remaining columns break any tie left.
@@ -38,3 +38,33 @@ def complete_records(shows: DataFrame) -> DataFrame:
 def current_records(shows: DataFrame) -> DataFrame:
     """One complete record per show key: the winner of the record choice."""
     return first_per_key(complete_records(shows), ["show_id"], CURRENT_RECORD_ORDER)
+
+
+def current_records_without(shows: DataFrame, wide: str = "overview") -> DataFrame:
+    """``current_records`` minus the ``wide`` column, without shuffling that column.
+
+    The record choice looks at ``wide`` only after updated_at, popularity and
+    name, so most keys are decided by narrow columns:
+
+    1. per key, the best (updated_at, popularity, name) prefix -- a partial
+       aggregate over narrow columns;
+    2. the key's contenders are its records with that prefix; when all of them
+       agree on every narrow column the output row is the same whichever wins;
+    3. only keys whose contenders differ (a rare exact tie on the prefix) are
+       re-decided on full records, which a semi join with those few keys
+       selects before anything wide is shuffled.
+
+    The result equals ``current_records(shows).drop(wide)``.
+    """
+    complete = complete_records(shows)
+    narrow = complete.drop(wide)
+    payload = [c for c in narrow.columns if c != "show_id"]
+    prefix = sort_key_struct(narrow, CURRENT_RECORD_ORDER)
+    best = narrow.groupBy("show_id").agg(F.min(prefix).alias("_best"))
+    contenders = narrow.join(best, "show_id").filter(prefix == F.col("_best"))
+    row = F.struct(*payload)
+    spread = contenders.groupBy("show_id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    settled = spread.filter(F.col("_lo") == F.col("_hi")).select("show_id", "_lo.*")
+    tied = spread.filter(F.col("_lo") != F.col("_hi")).select("show_id")
+    resolved = first_per_key(complete.join(tied, "show_id", "left_semi"), ["show_id"], CURRENT_RECORD_ORDER)
+    return settled.unionByName(resolved.drop(wide)).select(*narrow.columns)

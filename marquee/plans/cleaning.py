@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from marquee.functions.derived import decade, in_decade_range
 from marquee.operators.lookups import first_air_dates, label_links, lookup_vocabulary
-from marquee.operators.records import bad_key_records, current_records, show_key_cast
+from marquee.operators.records import (
+    bad_key_records,
+    current_records,
+    current_records_without,
+    show_key_cast,
+)
 from marquee.sources.tables import CatalogTables, load_catalog
 
 CLEAN_COLUMNS = [
@@ -63,7 +68,7 @@ class CleanCatalog:
 
 def clean_shows(tables: CatalogTables) -> DataFrame:
     """Current show records, labelled, dated and restricted to decades 1900-2020 or none."""
-    return label_current_shows(current_records(tables.shows), tables)
+    return label_current_shows(current_records_without(tables.shows, "overview"), tables)
 
 
 def label_current_shows(current: DataFrame, tables: CatalogTables) -> DataFrame:

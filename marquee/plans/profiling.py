@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.ordering import global_rank, top_k
 from marquee.operators.profile import describe_numeric, null_profile, ranked_counts
-from marquee.operators.records import complete_records, current_records, with_valid_key
+from marquee.operators.records import complete_records, with_valid_key
 from marquee.plans.catalog import serving_catalog
 from marquee.plans.cleaning import CLEAN_COLUMNS, CleanCatalog, clean_rows, load_clean_catalog
 from marquee.plans.features import build_features, feature_groups
@@ -166,7 +166,7 @@ def stage_row_counts(tables: CatalogTables, catalog: CleanCatalog) -> DataFrame:
         _stage("shows_raw", tables.shows),
         _stage("valid_key", with_valid_key(tables.shows)),
         _stage("complete", complete_records(tables.shows)),
-        _stage("deduplicated", current_records(tables.shows)),
+        _stage("deduplicated", complete_records(tables.shows).select("show_id").distinct()),
         _stage("clean_rows", show_multiplicity(catalog), F.sum("rows")),
         _stage("feature_groups", feature_groups(catalog)),
         _stage("feature_rows", build_features(catalog)),

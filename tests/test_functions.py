@@ -113,3 +113,29 @@ def test_search_min_rating_zero_keeps_missing_ratings(spark):
     kept = lambda r: sorted(x.show_id for x in search_filter(df, min_rating=r).collect())
     assert kept(0) == [1, 2, 3]
     assert kept(0.5) == [2]
+
+
+def test_narrow_record_choice_equals_full_choice(spark):
+    from marquee.operators.records import current_records, current_records_without
+    from marquee.sources.schemas import SHOWS
+    import datetime as dt
+
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)
+    # Made-up records: ties on (updated_at, popularity, name) decided by overview, copies, late rows.
+    rows = [
+        ("1", "A", "b-text", 5.0, 1, 1, 30, 0, 1, 1, t2),
+        ("1", "A", "a-text", 5.0, 9, 9, 30, 0, 1, 1, t2),
+        ("1", "A", None, 5.0, 0, 0, 30, 0, 1, 1, t2),
+        ("2", "B", "x", 1.0, 2, 2, 20, 0, 1, 1, t1),
+        ("2", "B", "x", 1.0, 2, 2, 20, 0, 1, 1, t1),
+        (" 2", "B", "y", 1.0, 2, 2, 20, 0, 1, 1, t1),
+        ("3", "C", "late", 9.0, 3, 3, 10, 0, 1, 1, t1),
+        ("3", "C", "new", 1.0, 4, 4, 10, 0, 1, 1, t2),
+        ("x", "D", "bad key", 1.0, 1, 1, 1, 0, 1, 1, t1),
+    ]
+    df = spark.createDataFrame(rows, SHOWS)
+    full = current_records(df).drop("overview")
+    narrow = current_records_without(df, "overview")
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, narrow.collect()))
+    seasons = {r.show_id: r.number_of_seasons for r in narrow.collect()}
+    assert seasons == {1: 9, 2: 2, 3: 4}
