@@ -48,3 +48,22 @@ def lookup_vocabulary(lookup: DataFrame, id_col: str, label_col: str, max_labels
         if row[label_col] not in labels:
             labels.append(row[label_col])
     return labels
+
+
+def with_missing_keys(satellite: DataFrame, keys: DataFrame, key: str = "show_id") -> DataFrame:
+    """The satellite plus one all-NULL row for every key in ``keys`` it has no row for.
+
+    Joining a table to the completed satellite with an *inner* join gives the
+    rows of a left outer join for every key in ``keys``.  Inner joins can have
+    skewed partitions split on either side by adaptive execution, while a
+    left outer join can only split its left side -- and the fan-out side (a
+    bridge table where one show may hold a large share of rows) is the right
+    one.  The missing keys come from an anti join against the satellite's
+    distinct keys, a partial aggregate, so a hot key costs one row per task.
+    """
+    present = satellite.select(key).distinct()
+    others = [c for c in satellite.columns if c != key]
+    missing = keys.select(key).distinct().join(present, key, "left_anti").select(
+        key, *[F.lit(None).cast(satellite.schema[c].dataType).alias(c) for c in others]
+    )
+    return satellite.unionByName(missing)

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.derived import decade, in_decade_range
-from marquee.operators.lookups import first_air_dates, label_links, lookup_vocabulary
+from marquee.operators.lookups import first_air_dates, label_links, with_missing_keys, lookup_vocabulary
 from marquee.operators.records import (
     bad_key_records,
     current_records,
     current_records_without,
     show_key_cast,
+    with_valid_key,
 )
 from marquee.sources.tables import CatalogTables, load_catalog
 
@@ -53,6 +54,8 @@ class CleanCatalog:
     votes: vote rows (show_id, vote_average, vote_count), copies included.
     genre_links: (show_id, genre_name) per genre row, copies included.
     network_links: (show_id, network_name) per network row, copies included.
+    keys: optional cheap superset of the keys in ``shows`` (used to pad the
+        satellites for shows without rows; defaults to the keys of ``shows``).
     """
 
     shows: DataFrame
@@ -60,6 +63,7 @@ class CleanCatalog:
     genre_links: DataFrame
     network_links: DataFrame
     genre_types: DataFrame
+    keys: DataFrame | None = None
 
     def genre_labels(self) -> list[str]:
         """The genre vocabulary in id order (a bounded lookup, size-checked)."""
@@ -100,8 +104,11 @@ def build_clean_catalog(tables: CatalogTables, current: DataFrame | None = None)
         "show_id", "network_name"
     )
     shows = clean_shows(tables) if current is None else label_current_shows(current, tables)
+    # Any valid key is a superset of the current shows' keys and needs no record choice.
+    keys = with_valid_key(tables.shows).select("show_id") if current is None else current.select("show_id")
     return CleanCatalog(
         shows=shows,
+        keys=keys,
         votes=tables.show_votes.select("show_id", "vote_average", "vote_count"),
         genre_links=genre_links,
         network_links=network_links,
@@ -111,12 +118,13 @@ def build_clean_catalog(tables: CatalogTables, current: DataFrame | None = None)
 
 def clean_rows(catalog: CleanCatalog) -> DataFrame:
     """``shows_clean``: show x vote rows x genre rows x network rows, left-joined on show_id."""
-    return (
-        catalog.shows.join(catalog.votes, "show_id", "left")
-        .join(catalog.genre_links, "show_id", "left")
-        .join(catalog.network_links, "show_id", "left")
-        .select(*CLEAN_COLUMNS)
+    keys = catalog.keys if catalog.keys is not None else catalog.shows.select("show_id")
+    rows = (
+        catalog.shows.join(with_missing_keys(catalog.votes, keys), "show_id")
+        .join(with_missing_keys(catalog.genre_links, keys), "show_id")
+        .join(with_missing_keys(catalog.network_links, keys), "show_id")
     )
+    return rows.select(*CLEAN_COLUMNS)
 
 
 def load_clean_catalog(spark: SparkSession, path: str) -> CleanCatalog:

@@ -168,6 +168,38 @@ def best_run(log: DataFrame, min_cluster_size: int = 1, seeds: Sequence[int] = S
     ).drop("_pos")
 
 
+def cluster_profile(clustered: DataFrame, labels: Sequence[str], top_genres: int = 3) -> DataFrame:
+    """Per cluster: size, mean popularity, vote_quality and decade, and its most common genres.
+
+    One aggregate over the clustered rows (one row per cluster comes out); the
+    genre shares are means of the 0/1 flags, and the top genres are the
+    labels with the highest shares (ties: vocabulary order).
+    """
+    flags = genre_columns(labels)
+    stats = clustered.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.avg("popularity").alias("mean_popularity"),
+        F.avg("vote_quality").alias("mean_vote_quality"),
+        F.avg("decade").alias("mean_decade"),
+        *[F.avg(c).alias(c) for c in flags],
+    )
+    shares = F.array(*[
+        F.struct((-F.col(c)).alias("neg_share"), F.lit(i).alias("pos"), F.lit(label).alias("genre"),
+                 F.col(c).alias("share"))
+        for i, (c, label) in enumerate(zip(flags, labels))
+    ])
+    top = F.slice(F.filter(F.array_sort(shares), lambda s: s["share"] > 0), 1, top_genres)
+    return stats.select(
+        F.col("cluster_id").cast("int").alias("cluster_id"),
+        F.col("size").cast("bigint").alias("size"),
+        "mean_popularity",
+        "mean_vote_quality",
+        "mean_decade",
+        F.transform(top, lambda s: s["genre"]).alias("top_genres"),
+        F.transform(top, lambda s: s["share"]).alias("top_genre_shares"),
+    )
+
+
 # Queries over a catalog folder -------------------------------------------------
 
 
@@ -197,6 +229,12 @@ def kmeans_fit_centres_query(spark: SparkSession, path: str) -> DataFrame:
     return _cluster_run(spark, path).centres
 
 
+def cluster_profile_query(spark: SparkSession, path: str) -> DataFrame:
+    """Fit the catalog clustering and describe each cluster for users."""
+    catalog = load_clean_catalog(spark, path)
+    return cluster_profile(_cluster_run(spark, path).clustered, catalog.genre_labels())
+
+
 def kmeans_sweep_job_query(spark: SparkSession, path: str) -> DataFrame:
     """Run the sweep, write the run log as CSV and return it as read back."""
     from marquee.session import work_dir

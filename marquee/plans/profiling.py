@@ -88,6 +88,25 @@ def decade_distribution(catalog: CleanCatalog) -> DataFrame:
     return ranked_counts(attribute_row_counts(catalog, "decade"), "decade", [("decade", "asc", "nulls_first")])
 
 
+def network_row_counts(catalog: CleanCatalog) -> DataFrame:
+    """network_name (NULL is a group) and the number of clean rows holding it."""
+    mult = show_multiplicity(catalog)
+    per_link = catalog.network_links.groupBy("show_id", "network_name").agg(F.count(F.lit(1)).alias("links"))
+    linked = per_link.join(mult, "show_id").select(
+        "network_name", (F.col("links") * F.col("v") * F.col("g")).alias("w")
+    )
+    without = mult.join(per_link.select("show_id").distinct(), "show_id", "left_anti").select(
+        F.lit(None).cast("string").alias("network_name"), F.col("rows").alias("w")
+    )
+    return linked.unionByName(without).groupBy("network_name").agg(F.sum("w").cast("bigint").alias("count"))
+
+
+def network_distribution(catalog: CleanCatalog) -> DataFrame:
+    """Clean rows per network label, most frequent first; shows how far one network dominates."""
+    return ranked_counts(network_row_counts(catalog), "network_name",
+                         [("count", "desc"), ("network_name", "asc", "nulls_first")])
+
+
 def genre_show_counts(catalog: CleanCatalog) -> DataFrame:
     """Distinct clean shows per non-NULL genre label."""
     links = catalog.genre_links.filter(F.col("genre_name").isNotNull()).join(
@@ -125,6 +144,7 @@ def top_rows_by_popularity(catalog: CleanCatalog, n: int = 10) -> DataFrame:
         genre_links=catalog.genre_links,
         network_links=catalog.network_links,
         genre_types=catalog.genre_types,
+        keys=top_shows.select("show_id"),
     )
     return top_k(clean_rows(narrowed), order, n)
 
@@ -234,6 +254,10 @@ def genre_distribution_query(spark: SparkSession, path: str) -> DataFrame:
     return genre_distribution(load_clean_catalog(spark, path))
 
 
+def network_distribution_query(spark: SparkSession, path: str) -> DataFrame:
+    return network_distribution(load_clean_catalog(spark, path))
+
+
 def genre_show_counts_query(spark: SparkSession, path: str) -> DataFrame:
     return genre_show_counts(load_clean_catalog(spark, path))
 

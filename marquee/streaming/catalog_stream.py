@@ -26,6 +26,7 @@ def _catalog_for(tables: CatalogTables, changed: DataFrame) -> CleanCatalog:
         genre_links=full.genre_links.join(keys, "show_id", "left_semi"),
         network_links=full.network_links.join(keys, "show_id", "left_semi"),
         genre_types=full.genre_types,
+        keys=keys,
     )
 
 
