@@ -1,0 +1 @@
+"""Reusable DataFrame operators: ordering, lookups, records, features, profiles, k-means, similarity."""

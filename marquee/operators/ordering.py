@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from marquee.session import materialize
+
 OrderSpec = Sequence[tuple]
 
 
@@ -107,23 +109,34 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: OrderSpec, k: i
     )
 
 
+def rank_bounded(df: DataFrame, order: OrderSpec, max_rows: int, rank_col: str = "rank") -> DataFrame:
+    """Number rows 1..N in one task; only for outputs whose size the caller has bounded.
+
+    The caller guarantees at most ``max_rows`` rows (e.g. groups drawn from a
+    size-checked lookup, or decades of a fixed range), so a single-partition
+    window is cheaper than ``global_rank`` and still bounded.
+    """
+    if max_rows > 100_000:
+        return global_rank(df, order, rank_col)
+    w = Window.orderBy(*order_columns(order))
+    return df.withColumn(rank_col, F.row_number().over(w)).select(rank_col, *df.columns)
+
+
 def global_rank(df: DataFrame, order: OrderSpec, rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Number every row 1..N under a total ``order``, without a single-task window.
 
     Rows are range-partitioned and sorted; each row's id encodes its partition
-    and position.  The numbered rows are checkpointed so the counts and the
-    numbering see the same partitions, then each partition's offset (a table
-    of at most ``partitions`` rows) is added.
+    and position.  The numbered rows are written once to the shared checkpoint
+    folder so the counts and the numbering see the same rows, then each
+    partition's offset (a table of at most ``partitions`` rows) is added.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = order_columns(order)
-    numbered = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    numbered = materialize(
+        df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).withColumn("_mid", F.monotonically_increasing_id()),
+        "ranked",
     )
     pid = F.shiftright(F.col("_mid"), 33)
     with_pid = numbered.withColumn("_pid", pid).withColumn(

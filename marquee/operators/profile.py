@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import global_rank
+from marquee.operators.ordering import global_rank, rank_bounded
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,6 +47,11 @@ def describe_numeric(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def ranked_counts(counts: DataFrame, value_col: str, order) -> DataFrame:
-    """Rank a (value, count) table by ``order``; the rank column comes first."""
-    return global_rank(counts, order).select("rank", value_col, "count")
+def ranked_counts(counts: DataFrame, value_col: str, order, max_groups: int | None = None) -> DataFrame:
+    """Rank a (value, count) table by ``order``; the rank column comes first.
+
+    ``max_groups`` is a bound on the number of groups known by construction;
+    without it the ranking is fully distributed.
+    """
+    ranked = rank_bounded(counts, order, max_groups) if max_groups is not None else global_rank(counts, order)
+    return ranked.select("rank", value_col, "count")

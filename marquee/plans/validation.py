@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.keys import parse_show_key
 from marquee.operators.records import with_valid_key
 from marquee.sources.tables import CatalogTables, load_catalog
 
@@ -29,7 +30,7 @@ def _exact_copies(table: str, df: DataFrame) -> DataFrame:
     return _check(table, "exact_copies", per_row, F.sum(F.col("_n") - 1))
 
 
-def _unknown(df: DataFrame, lookup: DataFrame, id_col: str) -> Column:
+def _unknown(id_col: str) -> Column:
     """Flag column: the row's id is non-NULL and has no lookup row."""
     return F.col(id_col).isNotNull() & F.col(f"_known_{id_col}").isNull()
 
@@ -45,11 +46,11 @@ def input_validation_report(tables: CatalogTables) -> DataFrame:
     checks = [
         _check("shows", "records", shows),
         _exact_copies("shows", shows),
-        _check("shows", "invalid_key", shows.filter(with_valid_key_flag(shows))),
+        _check("shows", "invalid_key", shows.filter(parse_show_key("show_id").isNull())),
     ]
     known = _with_known(_with_known(shows, tables.status_types, "status_id"), tables.show_types, "type_id")
     checks.append(_check("shows", "unknown_ids", known.filter(
-        _unknown(known, tables.status_types, "status_id") | _unknown(known, tables.show_types, "type_id"))))
+        _unknown("status_id") | _unknown("type_id"))))
     for name in SATELLITES:
         df = getattr(tables, name)
         checks += [
@@ -60,18 +61,12 @@ def input_validation_report(tables: CatalogTables) -> DataFrame:
     for name, lookup, id_col in (("genres", tables.genre_types, "genre_type_id"),
                                  ("networks", tables.network_types, "network_type_id")):
         known = _with_known(getattr(tables, name), lookup, id_col)
-        checks.append(_check(name, "unknown_ids", known.filter(_unknown(known, lookup, id_col))))
+        checks.append(_check(name, "unknown_ids", known.filter(_unknown(id_col))))
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
 
 
-def with_valid_key_flag(shows: DataFrame) -> Column:
-    from marquee.functions.keys import parse_show_key
-
-    return parse_show_key("show_id").isNull()
-
-
 def input_validation_report_query(spark: SparkSession, path: str) -> DataFrame:
     return input_validation_report(load_catalog(spark, path))

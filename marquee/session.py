@@ -62,3 +62,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's outputs."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return "/".join([base, "marquee", *parts, uuid.uuid4().hex])
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input only
+    once (``checkpoint()`` runs its input again to write it unless it is
+    cached), and the result survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "materialized", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
