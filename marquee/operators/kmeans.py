@@ -122,6 +122,17 @@ def silhouette(df: DataFrame, label_col: str, cols: Sequence[str] | None = None,
     return float(evaluator.evaluate(data.withColumn(label_col, F.col(label_col).cast("double"))))
 
 
+def cluster_sizes(assigned: DataFrame, label_col: str = "cluster_id") -> DataFrame:
+    """Members per non-empty cluster (at most one row per cluster)."""
+    return assigned.groupBy(label_col).agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+
+
+def cluster_size_range(assigned: DataFrame, label_col: str = "cluster_id") -> tuple[int, int]:
+    """Smallest and largest non-empty cluster, from one aggregate over the cluster sizes."""
+    row = cluster_sizes(assigned, label_col).agg(F.min("size"), F.max("size")).first()
+    return int(row[0]), int(row[1])
+
+
 def fit_kmeans(df: DataFrame, k: int, seed: int, features_col: str = "features", max_iter: int = 20,
                tol: float = 1e-4) -> KMeansModel:
     """MLlib k-means with Euclidean distance and the parallel k-means++ start."""

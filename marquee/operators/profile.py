@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import global_rank, rank_bounded
+from marquee.operators.ordering import global_rank, rank_bounded, top_k
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -55,3 +55,20 @@ def ranked_counts(counts: DataFrame, value_col: str, order, max_groups: int | No
     """
     ranked = rank_bounded(counts, order, max_groups) if max_groups is not None else global_rank(counts, order)
     return ranked.select("rank", value_col, "count")
+
+
+def value_counts(df: DataFrame, column: str, n: int | None = None) -> DataFrame:
+    """Rows per value of ``column`` (NULL is a group), most frequent first, ties by value.
+
+    With ``n`` only the n most frequent values are kept (a top-k, no global sort).
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    order = [("count", "desc"), (column, "asc", "nulls_first")]
+    if n is not None:
+        return top_k(counts, order, n).select("rank", column, "count")
+    return global_rank(counts, order).select("rank", column, "count")
+
+
+def preview(df: DataFrame, order, n: int = 10) -> DataFrame:
+    """The first n rows under a total ``order`` (a stable sample to show users)."""
+    return top_k(df, order, n)

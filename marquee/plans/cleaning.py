@@ -24,6 +24,7 @@ from marquee.operators.records import (
     show_key_cast,
     with_valid_key,
 )
+from marquee.sources.sinks import parquet_overwrite
 from marquee.sources.tables import CatalogTables, load_catalog
 
 CLEAN_COLUMNS = [
@@ -133,7 +134,7 @@ def load_clean_catalog(spark: SparkSession, path: str) -> CleanCatalog:
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the dataset at ``path`` with ``df`` (unpartitioned Parquet)."""
-    df.write.mode("overwrite").parquet(path)
+    parquet_overwrite(df, path)
 
 
 def run_clean_catalog(spark: SparkSession, source: str, output: str) -> dict[str, str]:

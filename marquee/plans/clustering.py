@@ -22,6 +22,8 @@ from marquee.operators.features import genre_columns
 from marquee.operators.kmeans import (
     assemble,
     centre_table,
+    cluster_size_range,
+    cluster_sizes,
     feature_moments,
     fit_kmeans,
     silhouette,
@@ -94,7 +96,7 @@ def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int =
                                  *genre_columns(labels))
         write_parquet(result, paths["shows_clustered"])
         score = silhouette(assigned, "cluster_id", features_col="features")
-        sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size")).collect()
+        sizes = cluster_sizes(assigned).collect()
         size_map = {int(r["cluster_id"]): int(r["size"]) for r in sizes}
         centres = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
         centre_df = centre_table(spark, centres, size_map)
@@ -119,10 +121,10 @@ def _sweep_run(data: DataFrame, k: int, seed: int, rows: int, n_features: int,
     assigned = model.transform(data)
     cost = float(model.summary.trainingCost)
     score = silhouette(assigned, "cluster_id", features_col="features")
-    sizes = assigned.groupBy("cluster_id").count().agg(F.min("count"), F.max("count")).first()
+    smallest, largest = cluster_size_range(assigned)
     return (
         clock().strftime("%Y-%m-%d %H:%M"), int(k), int(seed), round(cost, 2),
-        None if score is None else round(score, 4), int(rows), n_features, int(sizes[0]), int(sizes[1]),
+        None if score is None else round(score, 4), int(rows), n_features, smallest, largest,
     )
 
 

@@ -139,3 +139,29 @@ def test_narrow_record_choice_equals_full_choice(spark):
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, narrow.collect()))
     seasons = {r.show_id: r.number_of_seasons for r in narrow.collect()}
     assert seasons == {1: 9, 2: 2, 3: 4}
+
+
+def test_value_counts_and_preview(spark):
+    from marquee.operators.profile import preview, value_counts
+
+    df = spark.createDataFrame([("a",), ("b",), ("a",), (None,), (None,), ("c",)], "g string")
+    rows = [(r["rank"], r.g, r["count"]) for r in value_counts(df, "g").collect()]
+    assert sorted(rows) == [(1, None, 2), (2, "a", 2), (3, "b", 1), (4, "c", 1)]
+    top = [(r["rank"], r.g) for r in value_counts(df, "g", n=2).collect()]
+    assert top == [(1, None), (2, "a")]
+    assert [r.g for r in preview(df.filter("g is not null"), [("g", "asc")], 2).collect()] == ["a", "a"]
+
+
+def test_csv_scan_infers_or_declares(spark, scratch):
+    from marquee.sources.sinks import csv_scan, parquet_overwrite
+
+    # Made-up rows for the test.
+    df = spark.createDataFrame([(1, 'x, "y"'), (2, None)], "id int, label string")
+    df.coalesce(1).write.option("header", True).option("escape", '"').csv(f"{scratch}/csv")
+    inferred = csv_scan(spark, f"{scratch}/csv")
+    assert dict(inferred.dtypes)["id"] == "int"
+    declared = csv_scan(spark, f"{scratch}/csv", df.schema)
+    assert sorted(map(tuple, declared.collect()), key=lambda t: t[0]) == [(1, 'x, "y"'), (2, None)]
+    parquet_overwrite(declared, f"{scratch}/pq", partition_by=["id"])
+    parquet_overwrite(declared.filter("id = 1"), f"{scratch}/pq")
+    assert spark.read.parquet(f"{scratch}/pq").count() == 1
