@@ -72,3 +72,38 @@ def value_counts(df: DataFrame, column: str, n: int | None = None) -> DataFrame:
 def preview(df: DataFrame, order, n: int = 10) -> DataFrame:
     """The first n rows under a total ``order`` (a stable sample to show users)."""
     return top_k(df, order, n)
+
+
+def describe_weighted(df: DataFrame, measures: Sequence[str], weight: str = "w") -> DataFrame:
+    """``describe_numeric`` over rows that each stand for ``weight`` identical rows.
+
+    One aggregate: weighted count, sum and sum of squares, minimum and maximum
+    per measure (NULL values and their weights are left out); the sample
+    deviation is sqrt((S2 - S1^2 / W) / (W - 1)).  Lazy, like the unweighted form.
+    """
+    w = F.col(weight).cast("double")
+    stats = []
+    for m in measures:
+        x = F.col(m).cast("double")
+        stats += [
+            F.sum(F.when(x.isNotNull(), w)).alias(f"{m}__n"),
+            F.sum(x * w).alias(f"{m}__s1"),
+            F.sum(x * x * w).alias(f"{m}__s2"),
+            F.min(x).alias(f"{m}__min"),
+            F.max(x).alias(f"{m}__max"),
+        ]
+    wide = df.agg(*stats)
+
+    def one(m: str):
+        n, s1, s2 = F.coalesce(F.col(f"{m}__n"), F.lit(0.0)), F.col(f"{m}__s1"), F.col(f"{m}__s2")
+        var = (s2 - s1 * s1 / n) / (n - 1)
+        return F.struct(
+            F.lit(m).alias("measure"),
+            n.cast("bigint").alias("count"),
+            F.when(n > 0, s1 / n).alias("mean"),
+            F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
+            F.col(f"{m}__min").alias("min"),
+            F.col(f"{m}__max").alias("max"),
+        )
+
+    return wide.select(F.inline(F.array(*[one(m) for m in measures])))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.lookups import lookup_vocabulary
 from marquee.operators.ordering import top_k
-from marquee.operators.profile import describe_numeric, null_profile, ranked_counts
+from marquee.operators.profile import describe_numeric, describe_weighted, null_profile, ranked_counts
 from marquee.operators.records import complete_records, with_valid_key
 from marquee.plans.catalog import serving_catalog
 from marquee.plans.cleaning import CLEAN_COLUMNS, CleanCatalog, clean_rows, load_clean_catalog
@@ -127,9 +127,33 @@ def genre_show_counts(catalog: CleanCatalog) -> DataFrame:
     return links.distinct().groupBy("genre_name").agg(F.count(F.lit(1)).cast("bigint").alias("shows"))
 
 
+def _doubles(cols: list[str]) -> list[Column]:
+    return [F.col(c).cast("double").alias(c) for c in cols]
+
+
+def _null_doubles(cols: list[str]) -> list[Column]:
+    return [F.lit(None).cast("double").alias(c) for c in cols]
+
+
+SHOW_MEASURES = ["popularity", "number_of_seasons", "number_of_episodes", "episode_run_time"]
+VOTE_MEASURES = ["vote_average", "vote_count"]
+
+
 def numeric_summary(catalog: CleanCatalog) -> DataFrame:
-    """Six measures over the clean rows, every copy counting."""
-    return describe_numeric(clean_rows(catalog), MEASURES)
+    """Six measures over the clean rows, every copy counting.
+
+    Without building the rows: a show's own measures appear in v * g * n
+    clean rows and each of its vote rows in g * n, so the statistics are
+    weighted sums over one row per show and one row per vote row.
+    """
+    mult = show_multiplicity(catalog)
+    shows = catalog.shows.join(mult, "show_id").select(
+        F.col("rows").alias("w"), *_doubles(SHOW_MEASURES), *_null_doubles(VOTE_MEASURES)
+    )
+    votes = catalog.votes.join(mult, "show_id").select(
+        (F.col("g") * F.col("n")).alias("w"), *_null_doubles(SHOW_MEASURES), *_doubles(VOTE_MEASURES)
+    )
+    return describe_weighted(shows.unionByName(votes), MEASURES)
 
 
 def numeric_summary_per_show(catalog: CleanCatalog) -> DataFrame:
