@@ -31,18 +31,20 @@ def _catalog_for(tables: CatalogTables, changed: DataFrame) -> CleanCatalog:
 
 
 def run_clean_catalog_stream(spark: SparkSession, shows_source: str, tables: CatalogTables, target: str,
-                             max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                             snapshot_every: int | None = 50) -> DataFrame:
     log = ChangeLog(target)
     run_until_caught_up(spark, shows_source, log, lambda changed: clean_rows(_catalog_for(tables, changed)),
-                        max_files_per_trigger, file_glob)
+                        max_files_per_trigger, file_glob, snapshot_every)
     return derived_table(spark, log, CLEAN_COLUMNS)
 
 
 def run_serving_catalog_stream(spark: SparkSession, shows_source: str, tables: CatalogTables, target: str,
-                               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                               snapshot_every: int | None = 50) -> DataFrame:
     log = ChangeLog(target)
     run_until_caught_up(spark, shows_source, log, lambda changed: serving_catalog(_catalog_for(tables, changed)),
-                        max_files_per_trigger, file_glob)
+                        max_files_per_trigger, file_glob, snapshot_every)
     return derived_table(spark, log, CATALOG_COLUMNS)
 
 

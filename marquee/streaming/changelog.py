@@ -14,6 +14,11 @@ streaming checkpoint neither loses nor duplicates anything:
 Readers merge on read: the current record of a key is the best record in
 ``records``, and a key's derived rows are those of the latest batch that
 changed it.  Only keys touched by a batch are recomputed.
+
+Every ``snapshot_every`` batches the writer also stores a snapshot
+(``snapshots/upto=N``: each key's latest record and derived rows, with their
+batch ids), so readers and later batches read the latest snapshot plus the
+batches after it instead of the whole history.
 """
 
 from __future__ import annotations
@@ -72,28 +77,76 @@ class ChangeLog:
     def checkpoint(self) -> str:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root.rstrip('/')}/snapshots"
+
 
 def _read_partitions(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
+def _snapshot_ids(spark: SparkSession, log: ChangeLog) -> list[int]:
+    """Batch ids of the stored snapshots (one small folder listing)."""
+    if not path_exists(spark, log.snapshots):
+        return []
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(log.snapshots)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and path_exists(spark, f"{log.snapshots}/{name}/_COMPLETE"):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _view(spark: SparkSession, log: ChangeLog, part: str, before: int | None = None) -> DataFrame | None:
+    """``records`` or ``rows`` as of batches < ``before``: latest usable snapshot plus later batches."""
+    log_path = log.records if part == "records" else log.rows
+    batches = _read_partitions(spark, log_path)
+    if batches is None:
+        return None
+    if before is not None:
+        batches = batches.filter(F.col("batch_id") < before)
+    usable = [i for i in _snapshot_ids(spark, log) if before is None or i < before]
+    if not usable:
+        return batches
+    upto = usable[-1]
+    snap = spark.read.parquet(f"{log.snapshots}/upto={upto}/{part}")
+    return batches.filter(F.col("batch_id") > upto).unionByName(snap.select(*batches.columns))
+
+
+def snapshot(spark: SparkSession, log: ChangeLog, upto: int) -> None:
+    """Store each key's latest record (and derived rows) as of batch ``upto``, with batch ids."""
+    records = _view(spark, log, "records", before=upto + 1)
+    if records is None:
+        return
+    latest = first_per_key(records, ["show_id"], [("batch_id", "desc")])
+    target = f"{log.snapshots}/upto={upto}"
+    latest.write.mode("overwrite").parquet(f"{target}/records")
+    rows = _view(spark, log, "rows", before=upto + 1)
+    if rows is not None:
+        keys = latest.select("show_id", "batch_id")
+        rows.join(keys, ["show_id", "batch_id"]).write.mode("overwrite").parquet(f"{target}/rows")
+    spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("overwrite").parquet(f"{target}/_COMPLETE")
+
+
 def _changed_records(batch: DataFrame, log: ChangeLog, batch_id: int) -> DataFrame:
     """Keys of this batch whose best record beats the record current before the batch."""
     spark = batch.sparkSession
     winners = current_records(batch)
-    previous = _read_partitions(spark, log.records)
+    previous = _view(spark, log, "records", before=batch_id)
     if previous is None:
         return winners
-    before = previous.filter(F.col("batch_id") < batch_id).drop("batch_id").join(
-        winners.select("show_id"), "show_id", "left_semi"
-    )
+    before = previous.drop("batch_id").join(winners.select("show_id"), "show_id", "left_semi")
     tagged = winners.withColumn("_new", F.lit(1)).unionByName(before.withColumn("_new", F.lit(0)))
     # Ties (the same record again) go to the existing record: "_new" sorts last among the columns.
     best = first_per_key(tagged, ["show_id"], CURRENT_RECORD_ORDER)
     return best.filter(F.col("_new") == 1).drop("_new")
 
 
-def batch_writer(log: ChangeLog, derive: Derive | None = None):
+def batch_writer(log: ChangeLog, derive: Derive | None = None, snapshot_every: int | None = 50):
     """The ``foreachBatch`` function: quarantine, changed records and derived rows of one batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -107,6 +160,8 @@ def batch_writer(log: ChangeLog, derive: Derive | None = None):
                 changed.write.mode("overwrite").parquet(f"{log.records}/batch_id={batch_id}")
             finally:
                 changed.unpersist()
+            if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+                snapshot(batch.sparkSession, log, batch_id)
         finally:
             batch.unpersist()
 
@@ -114,11 +169,12 @@ def batch_writer(log: ChangeLog, derive: Derive | None = None):
 
 
 def run_until_caught_up(spark: SparkSession, source: str, log: ChangeLog, derive: Derive | None = None,
-                        max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
+                        max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                        snapshot_every: int | None = 50) -> None:
     """Process every record available under ``source`` and stop (restartable at any point)."""
     query = (
         read_show_stream(spark, source, max_files_per_trigger, file_glob)
-        .writeStream.foreachBatch(batch_writer(log, derive))
+        .writeStream.foreachBatch(batch_writer(log, derive, snapshot_every))
         .option("checkpointLocation", log.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -128,7 +184,7 @@ def run_until_caught_up(spark: SparkSession, source: str, log: ChangeLog, derive
 
 def current_table(spark: SparkSession, log: ChangeLog) -> DataFrame:
     """The current record of every key seen so far."""
-    records = _read_partitions(spark, log.records)
+    records = _view(spark, log, "records")
     if records is None:
         return spark.createDataFrame([], current_records(spark.createDataFrame([], SHOWS)).schema)
     return first_per_key(records.drop("batch_id"), ["show_id"], CURRENT_RECORD_ORDER)
@@ -136,8 +192,8 @@ def current_table(spark: SparkSession, log: ChangeLog) -> DataFrame:
 
 def derived_table(spark: SparkSession, log: ChangeLog, columns: list[str]) -> DataFrame:
     """Derived rows of every key, taken from the latest batch that changed the key."""
-    records = _read_partitions(spark, log.records)
-    rows = _read_partitions(spark, log.rows)
+    records = _view(spark, log, "records")
+    rows = _view(spark, log, "rows")
     if records is None or rows is None:
         raise ValueError("no batch has been processed yet")
     latest = records.groupBy("show_id").agg(F.max("batch_id").alias("batch_id"))

@@ -11,10 +11,10 @@ from marquee.streaming.changelog import ChangeLog, current_table, run_until_caug
 
 
 def run_show_upsert(spark: SparkSession, source: str, target: str, max_files_per_trigger: int | None = None,
-                    file_glob: str | None = None) -> DataFrame:
+                    file_glob: str | None = None, snapshot_every: int | None = 50) -> DataFrame:
     """Merge every available show record under ``source`` into the target at ``target``."""
     log = ChangeLog(target)
-    run_until_caught_up(spark, source, log, None, max_files_per_trigger, file_glob)
+    run_until_caught_up(spark, source, log, None, max_files_per_trigger, file_glob, snapshot_every)
     return current_table(spark, log)
 
 

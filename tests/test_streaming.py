@@ -45,7 +45,8 @@ def test_upsert_survives_restart_and_replays(spark, data_root, scratch):
     _arrive(spark, parts[2], source, "c")
     _arrive(spark, parts[3], source, "d")
     _arrive(spark, parts[1], source, "b-again")
-    final = run_show_upsert(spark, source, target, max_files_per_trigger=1)
+    final = run_show_upsert(spark, source, target, max_files_per_trigger=1, snapshot_every=2)
+    assert os.path.isdir(f"{target}/snapshots")
     _same(final, current_records(tables.shows))
 
 
@@ -55,7 +56,8 @@ def test_catalog_streams_match_batch(spark, data_root, scratch):
     source = f"{scratch}/incoming"
     for i, p in enumerate(parts):
         _arrive(spark, p, source, f"p{i}")
-    clean = run_clean_catalog_stream(spark, source, tables, f"{scratch}/clean", max_files_per_trigger=1)
+    clean = run_clean_catalog_stream(spark, source, tables, f"{scratch}/clean", max_files_per_trigger=1,
+                                     snapshot_every=2)
     _same(clean, clean_rows(build_clean_catalog(tables)))
     serving = run_serving_catalog_stream(spark, source, tables, f"{scratch}/serving", max_files_per_trigger=2)
     _same(serving, serving_catalog(build_clean_catalog(tables)))
