@@ -28,9 +28,13 @@ def length_bucket(seasons: Column | str) -> Column:
 
 
 def vote_quality(average: Column | str, votes: Column | str, prior_votes: int = 100) -> Column:
-    """average * (votes / (votes + prior_votes)), computed in double precision."""
+    """average * (votes / (votes + prior_votes)), computed in double precision.
+
+    A zero denominator (only possible for a negative vote count) gives NULL
+    instead of failing the query.
+    """
     v = _c(votes).cast("double")
-    return _c(average) * (v / (v + F.lit(float(prior_votes))))
+    return _c(average) * F.try_divide(v, v + F.lit(float(prior_votes)))
 
 
 def content_density(episodes: Column | str, seasons: Column | str) -> Column:
