@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from marquee.operators.lookups import lookup_vocabulary
 from marquee.operators.ordering import top_k
 from marquee.operators.profile import describe_numeric, describe_weighted, null_profile, ranked_counts
-from marquee.operators.records import complete_records, with_valid_key
+from marquee.functions.keys import parse_show_key
+from marquee.operators.records import complete_records
 from marquee.plans.catalog import serving_catalog
 from marquee.plans.cleaning import CLEAN_COLUMNS, CleanCatalog, clean_rows, load_clean_catalog
 from marquee.plans.features import build_features, feature_groups
@@ -218,10 +219,18 @@ def _stage(name: str, df: DataFrame, count: Column | None = None) -> DataFrame:
 
 def stage_row_counts(tables: CatalogTables, catalog: CleanCatalog) -> DataFrame:
     """Rows at each stage of cleaning, feature building and serving, as one lazy union."""
+    key = parse_show_key("show_id")
+    complete = key.isNotNull() & F.col("name").isNotNull() & F.col("popularity").isNotNull() & ~F.isnan("popularity")
+    # The three record-level stages come from one scan of the show dump.
+    raw = tables.shows.agg(
+        F.count(F.lit(1)).alias("shows_raw"),
+        F.count_if(key.isNotNull()).alias("valid_key"),
+        F.count_if(complete).alias("complete"),
+    )
+    pairs = F.array(*[F.struct(F.lit(c).alias("stage"), F.col(c).cast("bigint").alias("rows"))
+                      for c in ("shows_raw", "valid_key", "complete")])
     stages = [
-        _stage("shows_raw", tables.shows),
-        _stage("valid_key", with_valid_key(tables.shows)),
-        _stage("complete", complete_records(tables.shows)),
+        raw.select(F.inline(pairs)),
         _stage("deduplicated", complete_records(tables.shows).select("show_id").distinct()),
         _stage("clean_rows", show_multiplicity(catalog), F.sum("rows")),
         _stage("feature_groups", feature_groups(catalog)),

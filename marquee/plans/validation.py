@@ -1,8 +1,10 @@
 """Input validation: records, exact copies, bad keys, orphans and unknown lookup ids per table.
 
-Every check is a one-row aggregate; they are unioned into one lazy DataFrame
-so Spark plans the scans together.  Orphan and unknown-id checks are joins
-against key sets (distinct valid show keys, lookup ids), never row loops.
+Each table is read once: its rows are grouped into distinct rows with their
+copy counts (a partial aggregate, so heavy copying is combined map-side),
+the distinct rows are flagged against the valid show keys and the lookup
+ids with joins, and one aggregate yields every check of the table.  The
+per-table results are unpivoted into (table_name, check, rows).
 """
 
 from __future__ import annotations
@@ -15,56 +17,62 @@ from marquee.operators.records import with_valid_key
 from marquee.sources.tables import CatalogTables, load_catalog
 
 SATELLITES = ["show_votes", "genres", "networks", "air_dates"]
+LABELLED = {"genres": ("genre_types", "genre_type_id"), "networks": ("network_types", "network_type_id")}
 
 
-def _check(table: str, check: str, df: DataFrame, count: Column | None = None) -> DataFrame:
-    total = count if count is not None else F.count(F.lit(1))
-    return df.agg(F.coalesce(total, F.lit(0)).cast("bigint").alias("rows")).select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check"), "rows"
-    )
+def _distinct_with_copies(df: DataFrame) -> DataFrame:
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _exact_copies(table: str, df: DataFrame) -> DataFrame:
-    """rows minus distinct rows, from one aggregate over the distinct rows with their counts."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return _check(table, "exact_copies", per_row, F.sum(F.col("_n") - 1))
+def _known(ids: DataFrame, id_col: str, flag: str) -> DataFrame:
+    return ids.select(id_col).filter(F.col(id_col).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def _unknown(id_col: str) -> Column:
-    """Flag column: the row's id is non-NULL and has no lookup row."""
-    return F.col(id_col).isNotNull() & F.col(f"_known_{id_col}").isNull()
+def _sum_where(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
 
 
-def _with_known(df: DataFrame, lookup: DataFrame, id_col: str) -> DataFrame:
-    ids = lookup.select(F.col(id_col), F.lit(1).alias(f"_known_{id_col}")).distinct()
-    return df.join(ids, id_col, "left")
+def _long(table: str, wide: DataFrame, checks: list[str]) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("rows")) for c in checks])
+    return wide.select(F.lit(table).alias("table_name"), F.inline(pairs))
 
 
 def input_validation_report(tables: CatalogTables) -> DataFrame:
-    shows = tables.shows
-    valid_keys = with_valid_key(shows).select("show_id").distinct()
-    checks = [
-        _check("shows", "records", shows),
-        _exact_copies("shows", shows),
-        _check("shows", "invalid_key", shows.filter(parse_show_key("show_id").isNull())),
-    ]
-    known = _with_known(_with_known(shows, tables.status_types, "status_id"), tables.show_types, "type_id")
-    checks.append(_check("shows", "unknown_ids", known.filter(
-        _unknown("status_id") | _unknown("type_id"))))
+    valid_keys = with_valid_key(tables.shows).select("show_id").distinct().withColumn("_valid", F.lit(True))
+
+    shows = _distinct_with_copies(tables.shows)
+    shows = shows.join(_known(tables.status_types, "status_id", "_status_ok"), "status_id", "left")
+    shows = shows.join(_known(tables.show_types, "type_id", "_type_ok"), "type_id", "left")
+    unknown = (F.col("status_id").isNotNull() & F.col("_status_ok").isNull()) | (
+        F.col("type_id").isNotNull() & F.col("_type_ok").isNull()
+    )
+    wide = shows.agg(
+        _sum_where(F.lit(True)).alias("records"),
+        F.count(F.lit(1)).alias("_distinct"),
+        _sum_where(parse_show_key("show_id").isNull()).alias("invalid_key"),
+        _sum_where(unknown).alias("unknown_ids"),
+    ).withColumn("exact_copies", F.col("records") - F.col("_distinct"))
+    parts = [_long("shows", wide, ["records", "exact_copies", "invalid_key", "unknown_ids"])]
+
     for name in SATELLITES:
-        df = getattr(tables, name)
-        checks += [
-            _check(name, "records", df),
-            _exact_copies(name, df),
-            _check(name, "orphan_rows", df.join(valid_keys, "show_id", "left_anti")),
+        rows = _distinct_with_copies(getattr(tables, name)).join(valid_keys, "show_id", "left")
+        checks = ["records", "exact_copies", "orphan_rows"]
+        aggs = [
+            _sum_where(F.lit(True)).alias("records"),
+            F.count(F.lit(1)).alias("_distinct"),
+            _sum_where(F.col("_valid").isNull()).alias("orphan_rows"),
         ]
-    for name, lookup, id_col in (("genres", tables.genre_types, "genre_type_id"),
-                                 ("networks", tables.network_types, "network_type_id")):
-        known = _with_known(getattr(tables, name), lookup, id_col)
-        checks.append(_check(name, "unknown_ids", known.filter(_unknown(id_col))))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+        if name in LABELLED:
+            lookup_name, id_col = LABELLED[name]
+            rows = rows.join(_known(getattr(tables, lookup_name), id_col, "_id_ok"), id_col, "left")
+            aggs.append(_sum_where(F.col(id_col).isNotNull() & F.col("_id_ok").isNull()).alias("unknown_ids"))
+            checks.append("unknown_ids")
+        wide = rows.agg(*aggs).withColumn("exact_copies", F.col("records") - F.col("_distinct"))
+        parts.append(_long(name, wide, checks))
+
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
