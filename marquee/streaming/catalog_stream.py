@@ -17,17 +17,24 @@ from marquee.streaming.upsert import SHOWS_FILE
 
 
 def _catalog_for(tables: CatalogTables, changed: DataFrame) -> CleanCatalog:
-    """The clean catalog of the changed shows only (satellites restricted by a semi join)."""
-    full = build_clean_catalog(tables, current=changed)
+    """The clean catalog of the changed shows only.
+
+    Every fixed table keyed by show is cut to the batch's keys with a semi
+    join before anything is aggregated or joined, so a batch costs a scan of
+    the fixed tables plus work proportional to the shows it changed.
+    """
     keys = changed.select("show_id")
-    return CleanCatalog(
-        shows=full.shows,
-        votes=full.votes.join(keys, "show_id", "left_semi"),
-        genre_links=full.genre_links.join(keys, "show_id", "left_semi"),
-        network_links=full.network_links.join(keys, "show_id", "left_semi"),
-        genre_types=full.genre_types,
-        keys=keys,
+
+    def only_changed(df: DataFrame) -> DataFrame:
+        return df.join(keys, "show_id", "left_semi")
+
+    narrowed = tables.replace(
+        show_votes=only_changed(tables.show_votes),
+        genres=only_changed(tables.genres),
+        networks=only_changed(tables.networks),
+        air_dates=only_changed(tables.air_dates),
     )
+    return build_clean_catalog(narrowed, current=changed)
 
 
 def run_clean_catalog_stream(spark: SparkSession, shows_source: str, tables: CatalogTables, target: str,
