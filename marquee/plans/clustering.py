@@ -130,7 +130,7 @@ def _sweep_run(data: DataFrame, k: int, seed: int, rows: int, n_features: int,
 
 def kmeans_sweep(spark: SparkSession, source: str, ks: Sequence[int] = SWEEP_KS,
                  seeds: Sequence[int] = SWEEP_SEEDS,
-                 clock: Callable[[], dt.datetime] = dt.datetime.now, parallel_fits: int = 3) -> DataFrame:
+                 clock: Callable[[], dt.datetime] = dt.datetime.now, parallel_fits: int = 6) -> DataFrame:
     """Fit every (k, seed) on one persisted standardized input; one log row per run, in grid order.
 
     Fits are independent distributed jobs, so up to ``parallel_fits`` of them
