@@ -94,9 +94,15 @@ def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int =
         paths = {name: f"{out}/{name}" for name in ("shows_clustered", "cluster_sizes", "cluster_centres")}
         result = assigned.select(*CLUSTERED_LEAD, F.col("cluster_id").cast("int").alias("cluster_id"),
                                  *genre_columns(labels))
-        write_parquet(result, paths["shows_clustered"])
-        score = silhouette(assigned, "cluster_id", features_col="features")
-        sizes = cluster_sizes(assigned).collect()
+        # Three independent actions over the persisted input run as concurrent jobs.
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            written = pool.submit(write_parquet, result, paths["shows_clustered"])
+            scored = pool.submit(silhouette, assigned, "cluster_id", None, "features")
+            counted = pool.submit(lambda: cluster_sizes(assigned).collect())
+            written.result()
+            score, sizes = scored.result(), counted.result()
         size_map = {int(r["cluster_id"]): int(r["size"]) for r in sizes}
         centres = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
         centre_df = centre_table(spark, centres, size_map)
