@@ -1,7 +1,7 @@
 """K-means building blocks over plain numeric feature columns.
 
 Features stay as ordinary double columns; distance arithmetic is unrolled
-into native expressions.  The only values brought to the driver are bounded
+into native expressions.  The only values brought to the Spark driver are bounded
 by the number of clusters: per-feature moments, centres and cluster sizes.
 Fitting uses MLlib's distributed k-means (k-means|| start), and silhouette
 uses MLlib's evaluator, whose squared-Euclidean form is exact in O(N * k)
@@ -63,7 +63,7 @@ def collect_centres(centres: DataFrame, label_col: str, cols: Sequence[str]) ->
     """Centres as (label, coordinates), label order; refuses more than MAX_CENTRES."""
     rows = centres.orderBy(label_col).limit(MAX_CENTRES + 1).collect()
     if len(rows) > MAX_CENTRES:
-        raise ValueError("too many centres to hold on the driver")
+        raise ValueError("too many centres to hold on the Spark driver")
     return [(int(r[label_col]), [float(r[c]) for c in cols]) for r in rows]
 
 

@@ -33,7 +33,7 @@ def first_air_dates(air_dates: DataFrame) -> DataFrame:
 
 
 def lookup_vocabulary(lookup: DataFrame, id_col: str, label_col: str, max_labels: int = 10_000) -> list[str]:
-    """The lookup's labels in id order, collected to the driver after a size check."""
+    """The lookup's labels in id order, collected to the Spark driver after a size check."""
     rows = (
         lookup.filter(F.col(label_col).isNotNull())
         .select(id_col, label_col)

@@ -52,7 +52,9 @@ def current_records_without(shows: DataFrame, wide: str = "overview") -> DataFra
        agree on every narrow column the output row is the same whichever wins;
     3. only keys whose contenders differ (a rare exact tie on the prefix) are
        re-decided on full records, which a semi join with those few keys
-       selects before anything wide is shuffled.
+       selects before anything wide is shuffled (adaptive execution
+       broadcasts the small key set, or a runtime Bloom filter prunes the
+       scan when it is larger).
 
     The result equals ``current_records(shows).drop(wide)``.
     """
