@@ -169,7 +169,9 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
 def best_run(log: DataFrame, min_cluster_size: int = 1, seeds: Sequence[int] = SWEEP_SEEDS) -> DataFrame:
     """The run with the highest silhouette among runs whose smallest cluster has at least
     ``min_cluster_size`` rows; ties go to the earliest run in grid order."""
-    seed_pos = F.array_position(F.array(*[F.lit(s) for s in seeds]), F.col("seed"))
+    pos = F.array_position(F.array(*[F.lit(s) for s in seeds]), F.col("seed"))
+    # Seeds outside the grid come after the grid's seeds, in seed order.
+    seed_pos = F.when(pos > 0, pos).otherwise(F.lit(len(seeds) + 1) + F.col("seed"))
     ranked = log.filter(F.col("min_cluster_size") >= min_cluster_size).withColumn("_pos", seed_pos)
     return ranked.orderBy(F.col("silhouette").desc_nulls_last(), F.col("k").asc(), F.col("_pos").asc()).limit(
         1

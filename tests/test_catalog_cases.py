@@ -104,3 +104,15 @@ def test_namesakes_vote_minimum_and_unknown_seed(spark, tables):
     assert [r["rank"] for r in got] == list(range(1, len(got) + 1))
     empty = recommend(items, served, "No Such Title", vector_columns(labels))
     assert empty.count() == 0 and "decade_clean" in empty.columns
+
+
+def test_run_log_round_trip(spark, scratch):
+    from marquee.plans.clustering import RUN_LOG_SCHEMA, read_run_log, write_run_log
+
+    rows = [("2026-07-21 15:59", k, s, 1000.5 + k, 0.3 + s / 1000, 100, 22, 1, 90) for k in (5, 3) for s in (123, 42)]
+    log = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
+    write_run_log(log, f"{scratch}/log")
+    write_run_log(log, f"{scratch}/log")  # replaces the previous log
+    back = read_run_log(spark, f"{scratch}/log").collect()
+    assert [(r.k, r.seed) for r in back] == [(3, 42), (3, 123), (5, 42), (5, 123)]
+    assert sorted(map(tuple, back)) == sorted(rows)
