@@ -330,7 +330,12 @@ def stage_row_counts_query(spark: SparkSession, path: str) -> DataFrame:
 
 
 def catalog_profile_report_query(spark: SparkSession, path: str) -> DataFrame:
+    """The full profile; the current shows are written once and read by every section."""
+    from dataclasses import replace
+
     from marquee.plans.cleaning import build_clean_catalog
+    from marquee.session import materialize
 
     tables = load_catalog(spark, path)
-    return catalog_profile_report(tables, build_clean_catalog(tables))
+    catalog = build_clean_catalog(tables)
+    return catalog_profile_report(tables, replace(catalog, shows=materialize(catalog.shows, "current_shows")))
