@@ -214,10 +214,13 @@ def cluster_profile(clustered: DataFrame, labels: Sequence[str], top_genres: int
 
 
 def feature_standardize_query(spark: SparkSession, path: str) -> DataFrame:
+    from marquee.session import materialize
+
     catalog = load_clean_catalog(spark, path)
     labels = catalog.genre_labels()
     cols = clustering_features(labels)
-    features = build_features(catalog, labels)
+    # Two passes (moments, then z-scores) read one written copy of the feature rows.
+    features = materialize(build_features(catalog, labels), "features")
     return features.select("show_id", *standardized_columns(cols, feature_moments(features, cols)))
 
 
