@@ -132,21 +132,22 @@ def load_clean_catalog(spark: SparkSession, path: str) -> CleanCatalog:
     return build_clean_catalog(load_catalog(spark, path))
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path`` with ``df`` (unpartitioned Parquet)."""
-    parquet_overwrite(df, path)
+def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as unpartitioned Parquet; an existing dataset is replaced only when asked."""
+    parquet_overwrite(df, path, replace=replace)
 
 
-def run_clean_catalog(spark: SparkSession, source: str, output: str) -> dict[str, str]:
+def run_clean_catalog(spark: SparkSession, source: str, output: str, replace: bool = False) -> dict[str, str]:
     """Run the cleaning job: read the nine tables, set aside bad keys, write shows_clean.
 
     Returns the paths written: ``shows_clean`` and ``bad_keys`` under ``output``.
+    With ``replace=True`` a previous run's outputs there are replaced.
     """
     tables = load_catalog(spark, source)
     out = output.rstrip("/")
     paths = {"bad_keys": f"{out}/bad_keys", "shows_clean": f"{out}/shows_clean"}
-    write_parquet(bad_key_records(tables.shows), paths["bad_keys"])
-    write_parquet(clean_rows(build_clean_catalog(tables)), paths["shows_clean"])
+    write_parquet(bad_key_records(tables.shows), paths["bad_keys"], replace)
+    write_parquet(clean_rows(build_clean_catalog(tables)), paths["shows_clean"], replace)
     return paths
 
 

@@ -31,6 +31,7 @@ from marquee.operators.kmeans import (
 )
 from marquee.plans.cleaning import load_clean_catalog, write_parquet
 from marquee.plans.features import build_features
+from marquee.sources.sinks import write_mode
 
 SWEEP_KS = [3, 5, 8, 10, 12, 15]
 SWEEP_SEEDS = [42, 123, 456]
@@ -84,8 +85,11 @@ def _prepared(spark: SparkSession, source: str, with_popularity: bool):
 
 
 def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int = CLUSTER_K,
-                        seed: int = CLUSTER_SEED) -> ClusterRun:
-    """Standardize, fit, assign; write shows_clustered, cluster sizes and centres under ``output``."""
+                        seed: int = CLUSTER_SEED, replace: bool = False) -> ClusterRun:
+    """Standardize, fit, assign; write shows_clustered, cluster sizes and centres under ``output``.
+
+    With ``replace=True`` a previous run's outputs there are replaced.
+    """
     labels, cols, features, data = _prepared(spark, source, with_popularity=True)
     try:
         model = fit_kmeans(data, k, seed)
@@ -98,7 +102,7 @@ def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int =
         from concurrent.futures import ThreadPoolExecutor
 
         with ThreadPoolExecutor(max_workers=3) as pool:
-            written = pool.submit(write_parquet, result, paths["shows_clustered"])
+            written = pool.submit(write_parquet, result, paths["shows_clustered"], replace)
             scored = pool.submit(silhouette, assigned, "cluster_id", None, "features")
             counted = pool.submit(lambda: cluster_sizes(assigned).collect())
             written.result()
@@ -106,9 +110,9 @@ def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int =
         size_map = {int(r["cluster_id"]): int(r["size"]) for r in sizes}
         centres = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
         centre_df = centre_table(spark, centres, size_map)
-        write_parquet(centre_df, paths["cluster_centres"])
+        write_parquet(centre_df, paths["cluster_centres"], replace)
         size_df = centre_df.filter(F.col("size") > 0).select("cluster_id", "size")
-        write_parquet(size_df, paths["cluster_sizes"])
+        write_parquet(size_df, paths["cluster_sizes"], replace)
     finally:
         data.unpersist()
         features.unpersist()
@@ -156,10 +160,10 @@ def kmeans_sweep(spark: SparkSession, source: str, ks: Sequence[int] = SWEEP_KS,
     return spark.createDataFrame(runs, RUN_LOG_SCHEMA)
 
 
-def write_run_log(log: DataFrame, path: str) -> None:
-    """Write the run log as one headed UTF-8 CSV file in grid order, replacing the old one."""
+def write_run_log(log: DataFrame, path: str, replace: bool = False) -> None:
+    """Write the run log as one headed UTF-8 CSV file in grid order (``replace`` swaps out an old log)."""
     (log.coalesce(1).sortWithinPartitions("k", "seed")
-     .write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path))
+     .write.mode(write_mode(replace)).option("header", True).option("encoding", "UTF-8").csv(path))
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from marquee.sources.sinks import write_mode
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {
     "header": "true",
@@ -28,9 +30,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv_dump(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed UTF-8 CSV files, replacing what is at ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+def write_csv_dump(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as headed UTF-8 CSV files (an existing dump is replaced only when asked)."""
+    df.write.mode(write_mode(replace)).options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 # Placeholder the reader gives a quoted empty field, so that it stays apart from an
@@ -56,7 +58,8 @@ def read_csv_dump(spark: SparkSession, path: str, schema: StructType) -> DataFra
     ])
 
 
-def ingest_csv_dump(spark: SparkSession, csv_path: str, schema: StructType, parquet_path: str) -> DataFrame:
+def ingest_csv_dump(spark: SparkSession, csv_path: str, schema: StructType, parquet_path: str,
+                    replace: bool = False) -> DataFrame:
     """Read a CSV dump with its declared schema and store it as Parquet; returns the stored table."""
-    read_csv_dump(spark, csv_path, schema).write.mode("overwrite").parquet(parquet_path)
+    read_csv_dump(spark, csv_path, schema).write.mode(write_mode(replace)).parquet(parquet_path)
     return spark.read.parquet(parquet_path)

@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the dataset at ``path`` with ``df`` (optionally partitioned, e.g. by cluster_id)."""
-    writer = df.write.mode("overwrite")
+def write_mode(replace: bool) -> str:
+    """Spark save mode: replace only when the caller says the path is theirs to replace."""
+    return "overwrite" if replace else "errorifexists"
+
+
+def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> None:
+    """Write ``df`` as Parquet at ``path`` (optionally partitioned, e.g. by cluster_id).
+
+    A stage's output is replaced only with ``replace=True``; by default an
+    existing dataset at ``path`` is left alone and the write fails.
+    """
+    writer = df.write.mode(write_mode(replace))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

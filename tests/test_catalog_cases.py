@@ -112,7 +112,9 @@ def test_run_log_round_trip(spark, scratch):
     rows = [("2026-07-21 15:59", k, s, 1000.5 + k, 0.3 + s / 1000, 100, 22, 1, 90) for k in (5, 3) for s in (123, 42)]
     log = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
     write_run_log(log, f"{scratch}/log")
-    write_run_log(log, f"{scratch}/log")  # replaces the previous log
+    with pytest.raises(Exception):
+        write_run_log(log, f"{scratch}/log")  # an existing log is kept unless replacing is asked for
+    write_run_log(log, f"{scratch}/log", replace=True)
     back = read_run_log(spark, f"{scratch}/log").collect()
     assert [(r.k, r.seed) for r in back] == [(3, 42), (3, 123), (5, 42), (5, 123)]
     assert sorted(map(tuple, back)) == sorted(rows)

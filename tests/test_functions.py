@@ -163,5 +163,5 @@ def test_csv_scan_infers_or_declares(spark, scratch):
     declared = csv_scan(spark, f"{scratch}/csv", df.schema)
     assert sorted(map(tuple, declared.collect()), key=lambda t: t[0]) == [(1, 'x, "y"'), (2, None)]
     parquet_overwrite(declared, f"{scratch}/pq", partition_by=["id"])
-    parquet_overwrite(declared.filter("id = 1"), f"{scratch}/pq")
+    parquet_overwrite(declared.filter("id = 1"), f"{scratch}/pq", replace=True)
     assert spark.read.parquet(f"{scratch}/pq").count() == 1
