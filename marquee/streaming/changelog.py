@@ -1,8 +1,10 @@
 """Keyed catalog tables kept current from a stream of show records.
 
-Each micro-batch (``foreachBatch``) writes into partitions named after its
-batch id, replacing them if the batch is replayed, so a restart from the
-streaming checkpoint neither loses nor duplicates anything:
+Each micro-batch (``foreachBatch``) writes into new folders named after its
+batch id and a fresh attempt id, then records a commit marker.  Readers use
+committed attempts only, and a replayed batch that already committed is
+skipped, so a restart from the streaming checkpoint neither loses nor
+duplicates anything -- and nothing written earlier is ever removed:
 
 * ``quarantine/batch_id=N``: records of batch N whose key is not an integer;
 * ``records/batch_id=N``: for every key whose current record changed in
@@ -23,6 +25,7 @@ batches after it instead of the whole history.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -81,39 +84,70 @@ class ChangeLog:
     def snapshots(self) -> str:
         return f"{self.root.rstrip('/')}/snapshots"
 
+    @property
+    def commits(self) -> str:
+        return f"{self.root.rstrip('/')}/commits"
+
+
+def _attempt() -> str:
+    return "run" + uuid.uuid4().hex
+
+
+def _committed(spark: SparkSession, log: ChangeLog) -> DataFrame | None:
+    """(batch_id, attempt) of every committed batch attempt."""
+    marks = _read_partitions(spark, log.commits)
+    return None if marks is None else marks.select("batch_id", "attempt").distinct()
+
+
+def _committed_ids(spark: SparkSession, log: ChangeLog) -> set[int]:
+    marks = _committed(spark, log)
+    return set() if marks is None else {int(r.batch_id) for r in marks.select("batch_id").distinct().collect()}
+
+
+def _commit(spark: SparkSession, log: ChangeLog, batch_id: int, attempt: str) -> None:
+    marker = spark.createDataFrame([(batch_id,)], "committed_batch long")
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{log.commits}/batch_id={batch_id}/attempt={attempt}")
+
 
 def _read_partitions(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def _snapshot_ids(spark: SparkSession, log: ChangeLog) -> list[int]:
-    """Batch ids of the stored snapshots (one small folder listing)."""
+def _snapshot_ids(spark: SparkSession, log: ChangeLog) -> list[tuple[int, str]]:
+    """(batch id, folder) of every complete snapshot, oldest first (small folder listings)."""
     if not path_exists(spark, log.snapshots):
         return []
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(log.snapshots)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    ids = []
+    found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("upto=") and path_exists(spark, f"{log.snapshots}/{name}/_COMPLETE"):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+        if not name.startswith("upto="):
+            continue
+        for attempt in fs.listStatus(status.getPath()):
+            folder = f"{log.snapshots}/{name}/{attempt.getPath().getName()}"
+            if path_exists(spark, f"{folder}/_COMPLETE"):
+                found.append((int(name.split("=", 1)[1]), folder))
+                break
+    return sorted(found)
 
 
 def _view(spark: SparkSession, log: ChangeLog, part: str, before: int | None = None) -> DataFrame | None:
     """``records`` or ``rows`` as of batches < ``before``: latest usable snapshot plus later batches."""
-    log_path = log.records if part == "records" else log.rows
-    batches = _read_partitions(spark, log_path)
-    if batches is None:
+    log_path = {"records": log.records, "rows": log.rows, "quarantine": log.quarantine}[part]
+    written = _read_partitions(spark, log_path)
+    committed = _committed(spark, log)
+    if written is None or committed is None:
         return None
+    batches = written.join(committed, ["batch_id", "attempt"], "left_semi").drop("attempt")
     if before is not None:
         batches = batches.filter(F.col("batch_id") < before)
-    usable = [i for i in _snapshot_ids(spark, log) if before is None or i < before]
-    if not usable:
+    usable = [(i, folder) for i, folder in _snapshot_ids(spark, log) if before is None or i < before]
+    if not usable or part == "quarantine":
         return batches
-    upto = usable[-1]
-    snap = spark.read.parquet(f"{log.snapshots}/upto={upto}/{part}")
+    upto, folder = usable[-1]
+    snap = spark.read.parquet(f"{folder}/{part}")
     return batches.filter(F.col("batch_id") > upto).unionByName(snap.select(*batches.columns))
 
 
@@ -123,13 +157,14 @@ def snapshot(spark: SparkSession, log: ChangeLog, upto: int) -> None:
     if records is None:
         return
     latest = first_per_key(records, ["show_id"], [("batch_id", "desc")])
-    target = f"{log.snapshots}/upto={upto}"
-    latest.write.mode("overwrite").parquet(f"{target}/records")
+    target = f"{log.snapshots}/upto={upto}/attempt={_attempt()}"
+    latest.write.mode("errorifexists").parquet(f"{target}/records")
     rows = _view(spark, log, "rows", before=upto + 1)
     if rows is not None:
         keys = latest.select("show_id", "batch_id")
-        rows.join(keys, ["show_id", "batch_id"]).write.mode("overwrite").parquet(f"{target}/rows")
-    spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("overwrite").parquet(f"{target}/_COMPLETE")
+        rows.join(keys, ["show_id", "batch_id"]).write.mode("errorifexists").parquet(f"{target}/rows")
+    spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("errorifexists").parquet(
+        f"{target}/_COMPLETE")
 
 
 def _changed_records(batch: DataFrame, log: ChangeLog, batch_id: int) -> DataFrame:
@@ -150,18 +185,24 @@ def batch_writer(log: ChangeLog, derive: Derive | None = None, snapshot_every: i
     """The ``foreachBatch`` function: quarantine, changed records and derived rows of one batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in _committed_ids(spark, log):
+            return  # a replay of a batch that already committed
+        attempt = _attempt()
+        folder = f"batch_id={batch_id}/attempt={attempt}"
         batch = batch.persist()
         try:
-            bad_key_records(batch).write.mode("overwrite").parquet(f"{log.quarantine}/batch_id={batch_id}")
+            bad_key_records(batch).write.mode("errorifexists").parquet(f"{log.quarantine}/{folder}")
             changed = _changed_records(batch, log, batch_id).persist()
             try:
                 if derive is not None:
-                    derive(changed).write.mode("overwrite").parquet(f"{log.rows}/batch_id={batch_id}")
-                changed.write.mode("overwrite").parquet(f"{log.records}/batch_id={batch_id}")
+                    derive(changed).write.mode("errorifexists").parquet(f"{log.rows}/{folder}")
+                changed.write.mode("errorifexists").parquet(f"{log.records}/{folder}")
             finally:
                 changed.unpersist()
+            _commit(spark, log, batch_id, attempt)
             if snapshot_every and (batch_id + 1) % snapshot_every == 0:
-                snapshot(batch.sparkSession, log, batch_id)
+                snapshot(spark, log, batch_id)
         finally:
             batch.unpersist()
 
@@ -201,5 +242,5 @@ def derived_table(spark: SparkSession, log: ChangeLog, columns: list[str]) -> Da
 
 
 def quarantine_table(spark: SparkSession, log: ChangeLog) -> DataFrame | None:
-    q = _read_partitions(spark, log.quarantine)
+    q = _view(spark, log, "quarantine")
     return None if q is None else q.drop("batch_id")

@@ -1,12 +1,15 @@
 """Running NULL counts per column of the show records stream.
 
 A streaming global aggregate keeps the counts in Spark's state store; each
-batch writes the running row into its own ``batch_id`` partition (replaced on
-replay), and the current profile is the row of the latest batch.
+batch writes the running row into a new folder under its ``batch_id`` (a
+replay writes the same counts again, nothing is removed), and the current
+profile is the row of the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,9 @@ def run_null_profile_stream(spark: SparkSession, source: str, target: str,
     counts = null_profile(read_show_stream(spark, source, max_files_per_trigger, file_glob), SHOW_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/profile/batch_id={batch_id}")
+        # A fresh folder per attempt: a replayed batch writes the same running counts again.
+        attempt = "run" + uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{root}/profile/batch_id={batch_id}/attempt={attempt}")
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -41,7 +46,8 @@ def current_profile(spark: SparkSession, root: str) -> DataFrame:
         raise ValueError("no batch has been processed yet")
     rows = spark.read.parquet(path)
     latest = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, "batch_id").select(*SHOW_COLUMNS)
+    one = rows.join(latest, "batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(latest, "batch_id").join(one, "attempt").select(*SHOW_COLUMNS)
 
 
 def shows_null_profile_stream_query(spark: SparkSession, path: str) -> DataFrame:
