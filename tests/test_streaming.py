@@ -5,11 +5,12 @@ import os
 from pyspark.sql import functions as F
 
 from marquee.operators.profile import null_profile
-from marquee.operators.records import current_records
+from marquee.operators.records import bad_key_records, current_records
 from marquee.plans.catalog import serving_catalog
 from marquee.plans.cleaning import build_clean_catalog, clean_rows
 from marquee.sources.tables import load_catalog
 from marquee.streaming.catalog_stream import run_clean_catalog_stream, run_serving_catalog_stream
+from marquee.streaming.changelog import ChangeLog, quarantine_table
 from marquee.streaming.null_profile import run_null_profile_stream
 from marquee.streaming.upsert import run_show_upsert
 from tests.oracle import normalized
@@ -59,6 +60,7 @@ def test_catalog_streams_match_batch(spark, data_root, scratch):
     clean = run_clean_catalog_stream(spark, source, tables, f"{scratch}/clean", max_files_per_trigger=1,
                                      snapshot_every=2)
     _same(clean, clean_rows(build_clean_catalog(tables)))
+    _same(quarantine_table(spark, ChangeLog(f"{scratch}/clean")), bad_key_records(tables.shows))
     serving = run_serving_catalog_stream(spark, source, tables, f"{scratch}/serving", max_files_per_trigger=2)
     _same(serving, serving_catalog(build_clean_catalog(tables)))
 
