@@ -19,7 +19,7 @@ from math import exp, log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.session import materialize
@@ -27,6 +27,7 @@ from marquee.sources.tables import parquet_scan, table_path
 
 STEMS = range(3, 8)  # lengths of the beginnings that words are compared by
 LEAST_ODDS = 2.0  # log-odds below which a word says too little, however sure they are
+TOXIC = 0.7  # score from which a text is called toxic
 ECHO = 50  # words within which a repeated one says nothing new
 EDGES = ".,;:!?\"'()[]{}*_-"
 
@@ -200,30 +201,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_00
     return ToxicityModel(telling, model.ordinary, _calibrate(weighed.evidence.to_numpy(), weighed.toxic.to_numpy()))
 
 
-def toxic_passages(docs: DataFrame, model: ToxicityModel, significance: float = 0.05, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """``id_col``, the ``score`` (0 to 1) of every text and its toxic ``passages``.
+def toxicity(text: Column, model: ToxicityModel, significance: float = 0.05) -> Column:
+    """The ``score`` (0 to 1) of a text and its toxic ``passages``.
 
     A passage has its first character, its end and the ``chance`` of one like it in a clean text
     of that length.  Null and empty texts score as a clean text and have none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("score double, passages array<struct<first:int,end:int,chance:double>>")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = Scores(shared.value)
-        for batch in batches:
-            rows = [_passages(t, scores, significance) for t in batch["text"]]
+        for texts in batches:
+            rows = [_passages(t, scores, significance) for t in texts]
             yield pd.DataFrame({
-                "id": batch["id"], "score": [shared.value.probability(e) for e, _ in rows],
+                "score": [shared.value.probability(e) for e, _ in rows],
                 "passages": [[{"first": a, "end": b, "chance": p} for a, b, p in found] for _, found in rows]})
 
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema["id"].dataType.simpleString()
-    scored = docs.mapInPandas(score, f"id {kind}, score double, passages array<struct<first:int,end:int,chance:double>>")
-    return scored.withColumnRenamed("id", id_col)
+    return score(text)
 
 
-def held_out(doc_id):
+def held_out(doc_id: Column) -> Column:
     """A third of all documents, on which the scores can be tested."""
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
@@ -232,6 +230,6 @@ def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model learned from labels that are not held out."""
     docs, labels = (parquet_scan(spark, table_path(folder, t)) for t in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
-    return toxic_passages(docs, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+    scored = docs.select("doc_id", toxicity(F.col("text"), model).alias("toxicity")).select("doc_id", "toxicity.*")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")

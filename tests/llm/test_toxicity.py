@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.llm.toxicity import best_segments, fit_toxicity, toxic_passages, toxicity_query
+from marquee.llm.toxicity import best_segments, fit_toxicity, toxicity, toxicity_query
 
 
 def maximal_segments(scores, offset=0):
@@ -16,6 +16,10 @@ def maximal_segments(scores, offset=0):
     return maximal_segments(scores[:a], offset) + [(a + offset, b + offset, total)] + maximal_segments(scores[b:], offset + b)
 
 
+def scored(docs, model):
+    return docs.select("doc_id", toxicity(F.col("text"), model).alias("t")).select("doc_id", "t.*")
+
+
 def test_segments_follow_their_definition():
     rng = random.Random(3)
     for _ in range(300):
@@ -34,14 +38,14 @@ def test_passages_are_found_where_they_stand(spark):
                                    "doc_id long, toxic int")
     model = fit_toxicity(docs, labels)
     odd = spark.createDataFrame([(500, None, None), (501, "", "x"), (502, "\x1c vile\xa0FOUL " + "sun " * 50000, "x")], docs.schema)
-    rows = {r.doc_id: r for r in toxic_passages(docs.unionByName(odd), model).collect()}
+    rows = {r.doc_id: r for r in scored(docs.unionByName(odd), model).collect()}
     for i, text in enumerate(texts):
         assert (rows[i].score >= 0.7) == (i % 4 == 0)
         assert [text[p.first:p.end] for p in rows[i].passages] == ["Vile, foul!"] * (i % 4 == 0)
     assert rows[500].score == rows[501].score < 0.5 and not rows[500].passages
     nothing = fit_toxicity(docs, labels.where("toxic = 0"))
-    assert {r.score for r in toxic_passages(docs, nothing).collect()} == {0.0}
-    assert toxic_passages(docs.limit(0), model).count() == 0
+    assert {r.score for r in scored(docs, nothing).collect()} == {0.0}
+    assert scored(docs.limit(0), model).count() == 0
 
 
 def test_held_out_documents_are_judged_well(spark, data_root):
