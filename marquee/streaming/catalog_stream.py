@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.catalog import CATALOG_COLUMNS, serving_catalog
 from marquee.plans.cleaning import CLEAN_COLUMNS, CleanCatalog, build_clean_catalog, clean_rows
-from marquee.sources.tables import CatalogTables, load_catalog
+from marquee.session import work_dir
+from marquee.sources.tables import CatalogTables, load_catalog, table_path
 from marquee.streaming.changelog import ChangeLog, derived_table, run_until_caught_up
-from marquee.streaming.upsert import SHOWS_FILE
 
 
 def _catalog_for(tables: CatalogTables, changed: DataFrame) -> CleanCatalog:
@@ -38,32 +38,28 @@ def _catalog_for(tables: CatalogTables, changed: DataFrame) -> CleanCatalog:
 
 
 def run_clean_catalog_stream(spark: SparkSession, shows_source: str, tables: CatalogTables, target: str,
-                             max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                             max_files_per_trigger: int | None = None,
                              snapshot_every: int | None = 50) -> DataFrame:
     log = ChangeLog(target)
     run_until_caught_up(spark, shows_source, log, lambda changed: clean_rows(_catalog_for(tables, changed)),
-                        max_files_per_trigger, file_glob, snapshot_every)
+                        max_files_per_trigger, snapshot_every)
     return derived_table(spark, log, CLEAN_COLUMNS)
 
 
 def run_serving_catalog_stream(spark: SparkSession, shows_source: str, tables: CatalogTables, target: str,
-                               max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                               max_files_per_trigger: int | None = None,
                                snapshot_every: int | None = 50) -> DataFrame:
     log = ChangeLog(target)
     run_until_caught_up(spark, shows_source, log, lambda changed: serving_catalog(_catalog_for(tables, changed)),
-                        max_files_per_trigger, file_glob, snapshot_every)
+                        max_files_per_trigger, snapshot_every)
     return derived_table(spark, log, CATALOG_COLUMNS)
 
 
 def clean_catalog_stream_query(spark: SparkSession, path: str) -> DataFrame:
-    from marquee.session import work_dir
-
-    return run_clean_catalog_stream(spark, path, load_catalog(spark, path), work_dir(spark, "clean_catalog_stream"),
-                                    file_glob=SHOWS_FILE)
+    return run_clean_catalog_stream(spark, table_path(path, "shows"), load_catalog(spark, path),
+                                    work_dir(spark, "clean_catalog_stream"))
 
 
 def serving_catalog_stream_query(spark: SparkSession, path: str) -> DataFrame:
-    from marquee.session import work_dir
-
-    return run_serving_catalog_stream(spark, path, load_catalog(spark, path),
-                                      work_dir(spark, "serving_catalog_stream"), file_glob=SHOWS_FILE)
+    return run_serving_catalog_stream(spark, table_path(path, "shows"), load_catalog(spark, path),
+                                      work_dir(spark, "serving_catalog_stream"))

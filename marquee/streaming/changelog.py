@@ -39,16 +39,17 @@ from marquee.sources.schemas import SHOWS
 Derive = Callable[[DataFrame], DataFrame]
 
 
-def read_show_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                     file_glob: str | None = None) -> DataFrame:
+def read_show_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Show records as a stream with the declared schema.
 
-    ``source`` is a folder of Parquet files; new files are new records.
-    ``file_glob`` limits the stream to matching file names in that folder.
+    ``source`` is a folder of Parquet files, where new files are new records, or a single
+    file, which is streamed from the folder that holds it.
     """
     reader = spark.readStream.schema(SHOWS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        reader = reader.option("pathGlobFilter", path.getName())
+        source = path.getParent().toString()
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -99,14 +100,17 @@ def _committed(spark: SparkSession, log: ChangeLog) -> DataFrame | None:
     return None if marks is None else marks.select("batch_id", "attempt").distinct()
 
 
-def _committed_ids(spark: SparkSession, log: ChangeLog) -> set[int]:
-    marks = _committed(spark, log)
-    return set() if marks is None else {int(r.batch_id) for r in marks.select("batch_id").distinct().collect()}
+def _is_committed(spark: SparkSession, log: ChangeLog, batch_id: int) -> bool:
+    """Looks at the batch's own marker alone; one whose writing broke off has no ``_SUCCESS``."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{log.commits}/batch_id={batch_id}/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found is not None and len(found) > 0
 
 
 def _commit(spark: SparkSession, log: ChangeLog, batch_id: int, attempt: str) -> None:
     marker = spark.createDataFrame([(batch_id,)], "committed_batch long")
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{log.commits}/batch_id={batch_id}/attempt={attempt}")
+    folder = f"{log.commits}/batch_id={batch_id}/attempt={attempt}"
+    marker.coalesce(1).write.mode("errorifexists").parquet(folder)
 
 
 def _read_partitions(spark: SparkSession, path: str) -> DataFrame | None:
@@ -186,7 +190,7 @@ def batch_writer(log: ChangeLog, derive: Derive | None = None, snapshot_every: i
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _committed_ids(spark, log):
+        if _is_committed(spark, log, batch_id):
             return  # a replay of a batch that already committed
         attempt = _attempt()
         folder = f"batch_id={batch_id}/attempt={attempt}"
@@ -210,11 +214,10 @@ def batch_writer(log: ChangeLog, derive: Derive | None = None, snapshot_every: i
 
 
 def run_until_caught_up(spark: SparkSession, source: str, log: ChangeLog, derive: Derive | None = None,
-                        max_files_per_trigger: int | None = None, file_glob: str | None = None,
-                        snapshot_every: int | None = 50) -> None:
+                        max_files_per_trigger: int | None = None, snapshot_every: int | None = 50) -> None:
     """Process every record available under ``source`` and stop (restartable at any point)."""
     query = (
-        read_show_stream(spark, source, max_files_per_trigger, file_glob)
+        read_show_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(batch_writer(log, derive, snapshot_every))
         .option("checkpointLocation", log.checkpoint)
         .trigger(availableNow=True)

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.profile import null_profile
+from marquee.session import work_dir
 from marquee.sources.schemas import SHOW_COLUMNS
+from marquee.sources.tables import table_path
 from marquee.streaming.changelog import path_exists, read_show_stream
-from marquee.streaming.upsert import SHOWS_FILE
 
 
 def run_null_profile_stream(spark: SparkSession, source: str, target: str,
-                            max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     root = target.rstrip("/")
-    counts = null_profile(read_show_stream(spark, source, max_files_per_trigger, file_glob), SHOW_COLUMNS)
+    counts = null_profile(read_show_stream(spark, source, max_files_per_trigger), SHOW_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A fresh folder per attempt: a replayed batch writes the same running counts again.
@@ -51,6 +52,4 @@ def current_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shows_null_profile_stream_query(spark: SparkSession, path: str) -> DataFrame:
-    from marquee.session import work_dir
-
-    return run_null_profile_stream(spark, path, work_dir(spark, "null_profile_stream"), file_glob=SHOWS_FILE)
+    return run_null_profile_stream(spark, table_path(path, "shows"), work_dir(spark, "null_profile_stream"))

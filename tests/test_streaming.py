@@ -1,6 +1,7 @@
 """Streaming jobs end where the batch jobs end, across batches, restarts and replays."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -9,10 +10,15 @@ from marquee.operators.records import bad_key_records, current_records
 from marquee.plans.catalog import serving_catalog
 from marquee.plans.cleaning import build_clean_catalog, clean_rows
 from marquee.sources.tables import load_catalog
-from marquee.streaming.catalog_stream import run_clean_catalog_stream, run_serving_catalog_stream
+from marquee.streaming.catalog_stream import (
+    clean_catalog_stream_query,
+    run_clean_catalog_stream,
+    run_serving_catalog_stream,
+    serving_catalog_stream_query,
+)
 from marquee.streaming.changelog import ChangeLog, quarantine_table
-from marquee.streaming.null_profile import run_null_profile_stream
-from marquee.streaming.upsert import run_show_upsert
+from marquee.streaming.null_profile import run_null_profile_stream, shows_null_profile_stream_query
+from marquee.streaming.upsert import run_show_upsert, show_upsert_stream_query
 from tests.oracle import normalized
 
 
@@ -75,3 +81,20 @@ def test_null_profile_stream_counts_every_record_once(spark, data_root, scratch)
     _arrive(spark, parts[2], source, "c")
     final = run_null_profile_stream(spark, source, target, max_files_per_trigger=1)
     _same(final, null_profile(tables.shows))
+
+
+def test_streams_read_a_table_of_part_files(spark, data_root, scratch):
+    folder = f"{scratch}/tables"
+    shutil.copytree(f"{data_root}/odd", folder, ignore=shutil.ignore_patterns("shows.parquet"))
+    shows = spark.read.parquet(f"{data_root}/odd/shows.parquet")
+    shows.repartition(3).write.parquet(f"{folder}/shows.parquet")
+    tables = load_catalog(spark, folder)
+    catalog = build_clean_catalog(tables)
+    expected = {
+        show_upsert_stream_query: current_records(tables.shows),
+        shows_null_profile_stream_query: null_profile(tables.shows),
+        clean_catalog_stream_query: clean_rows(catalog),
+        serving_catalog_stream_query: serving_catalog(catalog),
+    }
+    for query, rows in expected.items():
+        _same(query(spark, folder), rows)
