@@ -8,7 +8,7 @@ including signs, decimals and empty text, parses to NULL.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = "^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 
 
 def parse_show_key(raw: Column | str) -> Column:

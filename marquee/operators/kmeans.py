@@ -23,8 +23,6 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from marquee.functions.vectors import squared_distance
 
-MAX_CENTRES = 10_000
-
 
 def feature_moments(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Mean and sample standard deviation of each column (one aggregate, 2 values per column)."""
@@ -60,10 +58,8 @@ def label_centres(df: DataFrame, label_col: str, cols: Sequence[str]) -> DataFra
 
 
 def collect_centres(centres: DataFrame, label_col: str, cols: Sequence[str]) -> list[tuple[int, list[float]]]:
-    """Centres as (label, coordinates), label order; refuses more than MAX_CENTRES."""
-    rows = centres.orderBy(label_col).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError("too many centres to hold on the Spark driver")
+    """Centres as (label, coordinates), label order: one row per cluster."""
+    rows = centres.orderBy(label_col).collect()
     return [(int(r[label_col]), [float(r[c]) for c in cols]) for r in rows]
 
 

@@ -32,22 +32,10 @@ def first_air_dates(air_dates: DataFrame) -> DataFrame:
     )
 
 
-def lookup_vocabulary(lookup: DataFrame, id_col: str, label_col: str, max_labels: int = 10_000) -> list[str]:
-    """The lookup's labels in id order, collected to the Spark driver after a size check."""
-    rows = (
-        lookup.filter(F.col(label_col).isNotNull())
-        .select(id_col, label_col)
-        .orderBy(id_col)
-        .limit(max_labels + 1)
-        .collect()
-    )
-    if len(rows) > max_labels:
-        raise ValueError(f"lookup has more than {max_labels} labels; refusing to collect it")
-    labels: list[str] = []
-    for row in rows:
-        if row[label_col] not in labels:
-            labels.append(row[label_col])
-    return labels
+def lookup_vocabulary(lookup: DataFrame, id_col: str, label_col: str) -> list[str]:
+    """The lookup's distinct labels in id order, for tables that hold a column per label."""
+    named = lookup.filter(F.col(label_col).isNotNull()).groupBy(label_col).agg(F.min(id_col).alias("first"))
+    return [row[label_col] for row in named.orderBy("first", label_col).collect()]
 
 
 def with_missing_keys(satellite: DataFrame, keys: DataFrame, key: str = "show_id") -> DataFrame:

@@ -109,15 +109,11 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: OrderSpec, k: i
     )
 
 
-def rank_bounded(df: DataFrame, order: OrderSpec, max_rows: int, rank_col: str = "rank") -> DataFrame:
-    """Number rows 1..N in one task; only for outputs whose size the caller has bounded.
+def rank_few(df: DataFrame, order: OrderSpec, rank_col: str = "rank") -> DataFrame:
+    """Number rows 1..N in one task: for few rows, such as one per label of a lookup or per decade.
 
-    The caller guarantees at most ``max_rows`` rows (e.g. groups drawn from a
-    size-checked lookup, or decades of a fixed range), so a single-partition
-    window is cheaper than ``global_rank`` and still bounded.
+    ``global_rank`` numbers tables of any size.
     """
-    if max_rows > 100_000:
-        return global_rank(df, order, rank_col)
     w = Window.orderBy(*order_columns(order))
     return df.withColumn(rank_col, F.row_number().over(w)).select(rank_col, *df.columns)
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import global_rank, rank_bounded, top_k
+from marquee.operators.ordering import global_rank, rank_few, top_k
+from marquee.session import materialize
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,13 +48,12 @@ def describe_numeric(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def ranked_counts(counts: DataFrame, value_col: str, order, max_groups: int | None = None) -> DataFrame:
+def ranked_counts(counts: DataFrame, value_col: str, order, few: bool = False) -> DataFrame:
     """Rank a (value, count) table by ``order``; the rank column comes first.
 
-    ``max_groups`` is a bound on the number of groups known by construction;
-    without it the ranking is fully distributed.
+    With ``few`` groups, such as the labels of a lookup, one task numbers them.
     """
-    ranked = rank_bounded(counts, order, max_groups) if max_groups is not None else global_rank(counts, order)
+    ranked = rank_few(counts, order) if few else global_rank(counts, order)
     return ranked.select("rank", value_col, "count")
 
 
@@ -77,31 +77,26 @@ def preview(df: DataFrame, order, n: int = 10) -> DataFrame:
 def describe_weighted(df: DataFrame, measures: Sequence[str], weight: str = "w") -> DataFrame:
     """``describe_numeric`` over rows that each stand for ``weight`` identical rows.
 
-    One aggregate: weighted count, sum and sum of squares, minimum and maximum
-    per measure (NULL values and their weights are left out); the sample
-    deviation is sqrt((S2 - S1^2 / W) / (W - 1)).  Lazy, like the unweighted form.
+    The rows are written once and read twice: for the means, then for the squared distances
+    from them, which stay exact where values are large and close together.
     """
-    w = F.col(weight).cast("double")
-    stats = []
-    for m in measures:
-        x = F.col(m).cast("double")
-        stats += [
-            F.sum(F.when(x.isNotNull(), w)).alias(f"{m}__n"),
-            F.sum(x * w).alias(f"{m}__s1"),
-            F.sum(x * x * w).alias(f"{m}__s2"),
-            F.min(x).alias(f"{m}__min"),
-            F.max(x).alias(f"{m}__max"),
-        ]
-    wide = df.agg(*stats)
+    df = materialize(df.select(F.col(weight).cast("double").alias("_w"),
+                               *[F.col(m).cast("double").alias(m) for m in measures]), "weighted")
+    w = F.col("_w")
+    sums = df.agg(*[F.sum(F.when(F.col(m).isNotNull(), w)).alias(f"{m}__n") for m in measures],
+                  *[F.sum(F.col(m) * w).alias(f"{m}__s") for m in measures]).first()
+    size = {m: sums[f"{m}__n"] or 0.0 for m in measures}
+    mean = {m: sums[f"{m}__s"] / size[m] if size[m] else None for m in measures}
+    wide = df.agg(*[F.sum(w * (F.col(m) - F.lit(mean[m])) ** 2).alias(f"{m}__d") for m in measures],
+                  *[F.min(m).alias(f"{m}__min") for m in measures], *[F.max(m).alias(f"{m}__max") for m in measures])
 
     def one(m: str):
-        n, s1, s2 = F.coalesce(F.col(f"{m}__n"), F.lit(0.0)), F.col(f"{m}__s1"), F.col(f"{m}__s2")
-        var = (s2 - s1 * s1 / n) / (n - 1)
+        deviation = F.sqrt(F.col(f"{m}__d") / (size[m] - 1)) if size[m] >= 2 else F.lit(None).cast("double")
         return F.struct(
             F.lit(m).alias("measure"),
-            n.cast("bigint").alias("count"),
-            F.when(n > 0, s1 / n).alias("mean"),
-            F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
+            F.lit(int(size[m])).cast("bigint").alias("count"),
+            F.lit(mean[m]).cast("double").alias("mean"),
+            deviation.alias("stddev"),
             F.col(f"{m}__min").alias("min"),
             F.col(f"{m}__max").alias("max"),
         )

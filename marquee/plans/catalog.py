@@ -22,7 +22,7 @@ from marquee.functions.display import (
     rounded_rating,
     seasons_label,
 )
-from marquee.operators.ordering import global_rank, rank_bounded
+from marquee.operators.ordering import rank_few
 from marquee.operators.ranking import (
     best_per_name_top_k,
     best_per_name_top_k_per_group,
@@ -135,25 +135,16 @@ def search_by_length_range(catalog_rows: DataFrame, ranges=SEASON_RANGES, min_ra
                       "vote_average", "vote_quality")
 
 
-def genre_vocabulary(catalog_rows: DataFrame, max_labels: int | None = None) -> DataFrame:
-    """Distinct genre labels present in the catalog, ranked in binary order.
-
-    ``max_labels`` bounds the result when the labels come from a known lookup.
-    """
+def genre_vocabulary(catalog_rows: DataFrame) -> DataFrame:
+    """Distinct genre labels present in the catalog, ranked in binary order."""
     pieces = catalog_rows.select(F.explode(F.transform(F.split("genres", ", "), F.trim)).alias("genre"))
     labels = pieces.filter((F.col("genre") != "") & (F.col("genre") != NO_GENRE_LABEL)).distinct()
-    if max_labels is not None:
-        return rank_bounded(labels, [("genre", "asc")], max_labels)
-    return global_rank(labels, [("genre", "asc")])
-
-
-# Catalog decades are 1900-2020 (13 values) by the cleaning's decade range.
-CATALOG_DECADES = 13
+    return rank_few(labels, [("genre", "asc")])
 
 
 def decade_facets(catalog_rows: DataFrame) -> DataFrame:
     decades = catalog_rows.select("decade").filter(F.col("decade").isNotNull()).distinct()
-    return rank_bounded(decades, [("decade", "asc")], CATALOG_DECADES)
+    return rank_few(decades, [("decade", "asc")])
 
 
 def display_card_fields(catalog_rows: DataFrame) -> DataFrame:
@@ -208,7 +199,7 @@ def search_by_length_range_query(spark: SparkSession, path: str) -> DataFrame:
 
 def catalog_genre_vocabulary_query(spark: SparkSession, path: str) -> DataFrame:
     catalog = load_clean_catalog(spark, path)
-    return genre_vocabulary(serving_catalog(catalog), len(catalog.genre_labels()))
+    return genre_vocabulary(serving_catalog(catalog))
 
 
 def decade_facets_query(spark: SparkSession, path: str) -> DataFrame:

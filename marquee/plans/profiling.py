@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.lookups import lookup_vocabulary
 from marquee.operators.ordering import top_k
 from marquee.operators.profile import describe_numeric, describe_weighted, null_profile, ranked_counts
 from marquee.functions.keys import parse_show_key
@@ -77,28 +76,18 @@ def attribute_row_counts(catalog: CleanCatalog, column: str) -> DataFrame:
 
 
 def genre_distribution(catalog: CleanCatalog) -> DataFrame:
-    # Groups are genre labels (a size-checked lookup) plus NULL.
-    bound = len(catalog.genre_labels()) + 1
     return ranked_counts(genre_row_counts(catalog), "genre_name",
-                         [("count", "desc"), ("genre_name", "asc", "nulls_first")], bound)
+                         [("count", "desc"), ("genre_name", "asc", "nulls_first")], few=True)
 
 
-def status_distribution(catalog: CleanCatalog, status_types: DataFrame | None = None) -> DataFrame:
-    # Groups are status labels plus NULL; bounded when the lookup is given (size-checked).
-    bound = None
-    if status_types is not None:
-        bound = len(lookup_vocabulary(status_types, "status_id", "status_name")) + 1
+def status_distribution(catalog: CleanCatalog) -> DataFrame:
     return ranked_counts(attribute_row_counts(catalog, "status_name"), "status_name",
-                         [("count", "desc"), ("status_name", "asc", "nulls_first")], bound)
-
-
-# Decades are kept only in 1900-2020 (13 values) or NULL.
-DECADE_GROUPS = 14
+                         [("count", "desc"), ("status_name", "asc", "nulls_first")], few=True)
 
 
 def decade_distribution(catalog: CleanCatalog) -> DataFrame:
     return ranked_counts(attribute_row_counts(catalog, "decade"), "decade", [("decade", "asc", "nulls_first")],
-                         DECADE_GROUPS)
+                         few=True)
 
 
 def network_row_counts(catalog: CleanCatalog) -> DataFrame:
@@ -311,7 +300,7 @@ def status_distribution_query(spark: SparkSession, path: str) -> DataFrame:
     tables = load_catalog(spark, path)
     from marquee.plans.cleaning import build_clean_catalog
 
-    return status_distribution(build_clean_catalog(tables), tables.status_types)
+    return status_distribution(build_clean_catalog(tables))
 
 
 def decade_distribution_query(spark: SparkSession, path: str) -> DataFrame:

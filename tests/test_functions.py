@@ -165,3 +165,19 @@ def test_csv_scan_infers_or_declares(spark, scratch):
     parquet_overwrite(declared, f"{scratch}/pq", partition_by=["id"])
     parquet_overwrite(declared.filter("id = 1"), f"{scratch}/pq", replace=True)
     assert spark.read.parquet(f"{scratch}/pq").count() == 1
+
+
+def test_key_with_a_line_break_is_no_number(spark):
+    rows = spark.createDataFrame([("7\n",), ("\n7",), (" 7 ",)], "k string").select(parse_show_key("k").alias("v")).collect()
+    assert [r.v for r in rows] == [None, None, 7]
+
+
+def test_weighted_deviation_of_large_close_values(spark):
+    from marquee.operators.profile import describe_numeric, describe_weighted
+
+    rows = spark.createDataFrame([(1e6 + i / 1000, i % 3 + 1, None) for i in range(10)], "x double, w long, y double")
+    repeated = rows.selectExpr("x", "y", "explode(sequence(1, w)) AS i")
+    got, want = (df.orderBy("measure").collect() for df in (
+        describe_weighted(rows, ["x", "y"]), describe_numeric(repeated, ["x", "y"])))
+    assert abs(got[0]["stddev"] / want[0]["stddev"] - 1) < 1e-6 and got[0]["count"] == want[0]["count"]
+    assert got[1] == want[1]
