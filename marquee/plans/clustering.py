@@ -48,6 +48,7 @@ RUN_LOG_SCHEMA = StructType([
     StructField("min_cluster_size", IntegerType()),
     StructField("max_cluster_size", IntegerType()),
 ])
+CLUSTER_OUTPUTS = ["shows_clustered", "cluster_sizes", "cluster_centres", "cluster_report"]
 CLUSTERED_LEAD = ["show_id", "name", "popularity", "vote_quality", "vote_count", "decade", "serie_length",
                   "popularity_cat", "content_density"]
 
@@ -95,7 +96,7 @@ def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int =
         model = fit_kmeans(data, k, seed)
         assigned = model.transform(data)
         out = output.rstrip("/")
-        paths = {name: f"{out}/{name}" for name in ("shows_clustered", "cluster_sizes", "cluster_centres")}
+        paths = {name: f"{out}/{name}" for name in CLUSTER_OUTPUTS}
         result = assigned.select(*CLUSTERED_LEAD, F.col("cluster_id").cast("int").alias("cluster_id"),
                                  *genre_columns(labels))
         # Three independent actions over the persisted input run as concurrent jobs.
@@ -113,12 +114,20 @@ def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int =
         write_parquet(centre_df, paths["cluster_centres"], replace)
         size_df = centre_df.filter(F.col("size") > 0).select("cluster_id", "size")
         write_parquet(size_df, paths["cluster_sizes"], replace)
+        report = spark.createDataFrame([(k, seed, score)], "k int, seed int, silhouette double")
+        write_parquet(report, paths["cluster_report"], replace)
     finally:
         data.unpersist()
         features.unpersist()
+    return saved_cluster_run(spark, output)
+
+
+def saved_cluster_run(spark: SparkSession, output: str) -> ClusterRun:
+    """A finished clustering, read back from its folder, to serve requests without fitting again."""
+    paths = {name: f"{output.rstrip('/')}/{name}" for name in CLUSTER_OUTPUTS}
     return ClusterRun(
         clustered=spark.read.parquet(paths["shows_clustered"]),
-        silhouette=score,
+        silhouette=spark.read.parquet(paths["cluster_report"]).first()["silhouette"],
         sizes=spark.read.parquet(paths["cluster_sizes"]),
         centres=spark.read.parquet(paths["cluster_centres"]),
         paths=paths,
@@ -252,13 +261,19 @@ def cluster_profile_query(spark: SparkSession, path: str) -> DataFrame:
     return cluster_profile(_cluster_run(spark, path).clustered, catalog.genre_labels())
 
 
+def run_kmeans_sweep(spark: SparkSession, source: str, output: str, replace: bool = False) -> DataFrame:
+    """Run the sweep, write its log and its best run as CSV under ``output``, and return the log as read back."""
+    log_path = f"{output.rstrip('/')}/results_csv"
+    write_run_log(kmeans_sweep(spark, source), log_path, replace)
+    log = read_run_log(spark, log_path)
+    write_run_log(best_run(log), f"{output.rstrip('/')}/best_run_csv", replace)
+    return log
+
+
 def kmeans_sweep_job_query(spark: SparkSession, path: str) -> DataFrame:
-    """Run the sweep, write the run log as CSV and return it as read back."""
     from marquee.session import work_dir
 
-    target = work_dir(spark, "kmeans_sweep") + "/results_csv"
-    write_run_log(kmeans_sweep(spark, path), target)
-    return read_run_log(spark, target)
+    return run_kmeans_sweep(spark, path, work_dir(spark, "kmeans_sweep"))
 
 
 def best_run_selection_query(spark: SparkSession, path: str, min_cluster_size: int = 1) -> DataFrame:

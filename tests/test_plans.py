@@ -6,7 +6,7 @@ from marquee.plans import catalog, cleaning, features, profiling
 
 
 def _plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()  # the plan then shows what adaptive execution made of it
     return df._jdf.queryExecution().executedPlan().toString()
 
 
