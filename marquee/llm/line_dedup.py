@@ -15,8 +15,9 @@ from marquee.sources.tables import parquet_scan, table_path
 
 LINES = 3
 LONG_LINE = 100  # characters from which a line is read as its sentences
-LINE_BREAK = r"(?<=\n)(?=[ \t]*\S)"  # blank lines stay with the line before them
-SENTENCE = r"\s*(?:\S*[^\s.!?]\s+){0,15}\S+\s*"  # up to 16 words
+# Neither pattern goes back over what it has read, so long texts cost no more per character.
+LINE = r"(?!\z)[^\n]*+(?:\n(?![ \t]*+\S)[^\n]*+)*+\n?"  # blank lines stay with the line before them
+SENTENCE = r"\s*+(?:\S++(?<![.!?])\s++){0,15}\S++\s*+"  # up to 16 words
 
 
 def text_lines(text: Column) -> Column:
@@ -25,7 +26,7 @@ def text_lines(text: Column) -> Column:
         whole = (F.length(line) <= LONG_LINE) | ~line.rlike(r"\S")
         return F.when(whole, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0)))
 
-    return F.flatten(F.transform(F.split(text, LINE_BREAK), sentences))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), sentences))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
