@@ -64,7 +64,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     spans = repeated_spans(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.join(materialize(spans, "repeated_spans"), "id", "left")
+    # The spans grow with the documents, so they are never broadcast.
+    rows = rows.join(materialize(spans, "repeated_spans").hint("merge"), "id", "left")
     kept = F.filter(text_lines(F.col("text")), lambda _, i: ~F.exists(
         "spans", lambda span: (span["first"] <= i) & (i < span["end"])))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
