@@ -34,7 +34,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     first = similar_documents(docs, n=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(materialize(first, "first_documents"), "doc_id", "left_semi").select(*docs.columns)
+    # These ids grow with the documents, so they are never broadcast.
+    first = materialize(first, "first_documents").hint("merge")
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
