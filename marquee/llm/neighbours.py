@@ -26,7 +26,7 @@ def neighbour_graph(x: np.ndarray, n: int) -> np.ndarray:
     for at in range(0, len(x), 500):
         near = x[at:at + 500] @ x.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        found.append(np.argpartition(-near, n - 1, axis=1)[:, :n])
+        found.append(np.argpartition(-near, n - 1, axis=1)[:, :n].copy())  # a view would keep all of it
     return np.concatenate(found)
 
 
