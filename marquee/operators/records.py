@@ -46,27 +46,23 @@ def current_records_without(shows: DataFrame, wide: str = "overview") -> DataFra
     The record choice looks at ``wide`` only after updated_at, popularity and
     name, so most keys are decided by narrow columns:
 
-    1. per key, the best (updated_at, popularity, name) prefix -- a partial
-       aggregate over narrow columns;
-    2. the key's contenders are its records with that prefix; when all of them
-       agree on every narrow column the output row is the same whichever wins;
-    3. only keys whose contenders differ (a rare exact tie on the prefix) are
-       re-decided on full records, which a semi join with those few keys
-       selects before anything wide is shuffled (adaptive execution
-       broadcasts the small key set, or a runtime Bloom filter prunes the
-       scan when it is larger).
+    1. records that agree on key, updated_at, popularity and name keep their least and
+       greatest narrow row, and each key keeps its first such group -- two partial
+       aggregates, so a key with very many records never lands whole in one task;
+    2. when the two rows are equal, the output row is the same whichever record wins;
+    3. only keys where they differ (a rare exact tie) are re-decided on full records,
+       which a semi join with those few keys selects before anything wide is shuffled.
 
     The result equals ``current_records(shows).drop(wide)``.
     """
     complete = complete_records(shows)
     narrow = complete.drop(wide)
-    payload = [c for c in narrow.columns if c != "show_id"]
-    prefix = sort_key_struct(narrow, CURRENT_RECORD_ORDER)
-    best = narrow.groupBy("show_id").agg(F.min(prefix).alias("_best"))
-    contenders = narrow.join(best, "show_id").filter(prefix == F.col("_best"))
-    row = F.struct(*payload)
-    spread = contenders.groupBy("show_id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    settled = spread.filter(F.col("_lo") == F.col("_hi")).select("show_id", "_lo.*")
-    tied = spread.filter(F.col("_lo") != F.col("_hi")).select("show_id")
+    row = F.struct(*[c for c in narrow.columns if c != "show_id"])
+    alike = narrow.groupBy("show_id", *[c for c, _ in CURRENT_RECORD_ORDER]).agg(
+        F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    first = F.min(F.struct(sort_key_struct(alike, CURRENT_RECORD_ORDER).alias("_key"), "_lo", "_hi"))
+    best = alike.groupBy("show_id").agg(first.alias("_best")).select("show_id", "_best._lo", "_best._hi")
+    settled = best.filter(F.col("_lo") == F.col("_hi")).select("show_id", "_lo.*")
+    tied = best.filter(F.col("_lo") != F.col("_hi")).select("show_id")
     resolved = first_per_key(complete.join(tied, "show_id", "left_semi"), ["show_id"], CURRENT_RECORD_ORDER)
     return settled.unionByName(resolved.drop(wide)).select(*narrow.columns)

@@ -58,3 +58,11 @@ CATALOG_SCHEMAS: dict[str, StructType] = {
 }
 
 SHOW_COLUMNS = [f.name for f in SHOWS.fields]
+
+# Links to countries and languages, read by the international catalog alone.
+INTERNATIONAL_SCHEMAS: dict[str, StructType] = {
+    "show_countries": _schema(("show_id", LongType()), ("country_type_id", LongType())),
+    "show_languages": _schema(("show_id", LongType()), ("language_type_id", LongType())),
+    "country_types": _schema(("country_type_id", LongType()), ("country_name", StringType())),
+    "language_types": _schema(("language_type_id", LongType()), ("language_name", StringType())),
+}

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.schemas import CATALOG_SCHEMAS
+from marquee.sources.schemas import CATALOG_SCHEMAS, INTERNATIONAL_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,7 +28,7 @@ def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw catalog table with its declared schema."""
-    return parquet_scan(spark, table_path(folder, name), CATALOG_SCHEMAS[name])
+    return parquet_scan(spark, table_path(folder, name), (CATALOG_SCHEMAS | INTERNATIONAL_SCHEMAS)[name])
 
 
 @dataclass(frozen=True)

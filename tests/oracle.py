@@ -9,13 +9,13 @@ from collections import Counter
 import duckdb
 
 from marquee.plans.reference_sql import reference_sql
-from marquee.sources.schemas import CATALOG_SCHEMAS
+from marquee.sources.schemas import CATALOG_SCHEMAS, INTERNATIONAL_SCHEMAS
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in CATALOG_SCHEMAS:
+    for name in CATALOG_SCHEMAS | INTERNATIONAL_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
