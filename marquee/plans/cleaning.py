@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.derived import decade, in_decade_range
-from marquee.operators.lookups import first_air_dates, label_links, with_missing_keys, lookup_vocabulary
+from marquee.operators.fanout import join_all
+from marquee.operators.lookups import first_air_dates, label_links, lookup_vocabulary
 from marquee.operators.records import (
     bad_key_records,
     current_records,
@@ -120,11 +121,8 @@ def build_clean_catalog(tables: CatalogTables, current: DataFrame | None = None)
 def clean_rows(catalog: CleanCatalog) -> DataFrame:
     """``shows_clean``: show x vote rows x genre rows x network rows, left-joined on show_id."""
     keys = catalog.keys if catalog.keys is not None else catalog.shows.select("show_id")
-    rows = (
-        catalog.shows.join(with_missing_keys(catalog.votes, keys), "show_id")
-        .join(with_missing_keys(catalog.genre_links, keys), "show_id")
-        .join(with_missing_keys(catalog.network_links, keys), "show_id")
-    )
+    satellites = [catalog.votes, catalog.genre_links, catalog.network_links]
+    rows = join_all(catalog.shows, satellites, "show_id", keys)
     return rows.select(*CLEAN_COLUMNS)
 
 

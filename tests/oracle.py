@@ -28,7 +28,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        # Twelve digits first: sums in another order must not round a tie at the ninth apart.
+        return float(f"{float(f'{v:.12g}'):.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
