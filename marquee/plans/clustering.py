@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,6 +22,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from marquee.operators.features import genre_columns
 from marquee.operators.kmeans import (
     assemble,
+    assign_nearest,
     centre_table,
     cluster_size_range,
     cluster_sizes,
@@ -31,6 +33,7 @@ from marquee.operators.kmeans import (
 )
 from marquee.plans.cleaning import load_clean_catalog, write_parquet
 from marquee.plans.features import build_features
+from marquee.session import materialize, work_dir
 from marquee.sources.sinks import write_mode
 
 SWEEP_KS = [3, 5, 8, 10, 12, 15]
@@ -48,7 +51,7 @@ RUN_LOG_SCHEMA = StructType([
     StructField("min_cluster_size", IntegerType()),
     StructField("max_cluster_size", IntegerType()),
 ])
-CLUSTER_OUTPUTS = ["shows_clustered", "cluster_sizes", "cluster_centres", "cluster_report"]
+CLUSTER_OUTPUTS = ["shows_clustered", "cluster_sizes", "cluster_centres", "feature_scaling", "cluster_report"]
 CLUSTERED_LEAD = ["show_id", "name", "popularity", "vote_quality", "vote_count", "decade", "serie_length",
                   "popularity_cat", "content_density"]
 
@@ -59,11 +62,11 @@ def clustering_features(labels: Sequence[str], with_popularity: bool = True) ->
     return genre_columns(labels) + tail
 
 
-def scaled_features(features: DataFrame, cols: Sequence[str], prefix: str = "z_") -> DataFrame:
-    """Feature rows plus standardized copies of ``cols`` and their MLlib vector."""
-    moments = feature_moments(features, cols)
-    z = [c.alias(f"{prefix}{name}") for c, name in zip(standardized_columns(cols, moments), cols)]
-    return assemble(features.select("*", *z), [f"{prefix}{c}" for c in cols])
+def scaled_features(features: DataFrame, cols: Sequence[str], moments: dict | None = None) -> DataFrame:
+    """Feature rows plus standardized copies of ``cols`` (named ``z_...``) and their MLlib vector."""
+    moments = moments or feature_moments(features, cols)
+    z = [c.alias(f"z_{name}") for c, name in zip(standardized_columns(cols, moments), cols)]
+    return assemble(features.select("*", *z), [f"z_{c}" for c in cols])
 
 
 @dataclass
@@ -72,49 +75,65 @@ class ClusterRun:
     silhouette: float | None
     sizes: DataFrame
     centres: DataFrame
+    scaling: DataFrame
+    cost: float
     paths: dict[str, str]
 
 
-def _prepared(spark: SparkSession, source: str, with_popularity: bool):
-    """Feature rows (persisted once) and their standardized vectors (persisted), plus feature names."""
+def sweep_input(spark: SparkSession, source: str) -> tuple[list[str], DataFrame]:
+    """The sweep's features and the persisted rows with their standardized vectors."""
     catalog = load_clean_catalog(spark, source)
     labels = catalog.genre_labels()
-    cols = clustering_features(labels, with_popularity)
-    features = build_features(catalog, labels).persist(StorageLevel.MEMORY_AND_DISK)
-    data = scaled_features(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    return labels, cols, features, data
+    cols = clustering_features(labels, with_popularity=False)
+    # Written once: the scaling and the vectors both read the rows.
+    features = materialize(build_features(catalog, labels), "features")
+    return cols, scaled_features(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int = CLUSTER_K,
                         seed: int = CLUSTER_SEED, replace: bool = False) -> ClusterRun:
-    """Standardize, fit, assign; write shows_clustered, cluster sizes and centres under ``output``.
+    """Cluster the feature rows of a catalog folder; see ``cluster_features``."""
+    catalog = load_clean_catalog(spark, source)
+    labels = catalog.genre_labels()
+    return cluster_features(build_features(catalog, labels), labels, output, k, seed, replace)
+
 
-    With ``replace=True`` a previous run's outputs there are replaced.
+def cluster_features(features: DataFrame, labels: Sequence[str], output: str, k: int = CLUSTER_K,
+                     seed: int = CLUSTER_SEED, replace: bool = False) -> ClusterRun:
+    """Standardize, fit, assign; write the clustered rows and all that is needed to place others.
+
+    Under ``output``: ``shows_clustered``, the cluster sizes, the centres, the scaling of the
+    features, and a report with silhouette and cost.  With ``replace=True`` a previous run's
+    outputs there are replaced.
     """
-    labels, cols, features, data = _prepared(spark, source, with_popularity=True)
+    spark = features.sparkSession
+    cols = clustering_features(labels)
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    moments = feature_moments(features, cols)
+    data = scaled_features(features, cols, moments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_kmeans(data, k, seed)
         assigned = model.transform(data)
-        out = output.rstrip("/")
-        paths = {name: f"{out}/{name}" for name in CLUSTER_OUTPUTS}
+        paths = {name: f"{output.rstrip('/')}/{name}" for name in CLUSTER_OUTPUTS}
         result = assigned.select(*CLUSTERED_LEAD, F.col("cluster_id").cast("int").alias("cluster_id"),
                                  *genre_columns(labels))
-        # Three independent actions over the persisted input run as concurrent jobs.
-        from concurrent.futures import ThreadPoolExecutor
-
-        with ThreadPoolExecutor(max_workers=3) as pool:
+        centres = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
+        nearest = assign_nearest(data.select(*[f"z_{c}" for c in cols]), [f"z_{c}" for c in cols], centres)
+        # Independent actions over the persisted input run as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=4) as pool:
             written = pool.submit(write_parquet, result, paths["shows_clustered"], replace)
             scored = pool.submit(silhouette, assigned, "cluster_id", None, "features")
             counted = pool.submit(lambda: cluster_sizes(assigned).collect())
+            costed = pool.submit(lambda: nearest.agg(F.sum("sq_distance")).first()[0])
             written.result()
-            score, sizes = scored.result(), counted.result()
-        size_map = {int(r["cluster_id"]): int(r["size"]) for r in sizes}
-        centres = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
-        centre_df = centre_table(spark, centres, size_map)
+            score, sizes, cost = scored.result(), counted.result(), costed.result()
+        centre_df = centre_table(spark, centres, {int(r["cluster_id"]): int(r["size"]) for r in sizes})
         write_parquet(centre_df, paths["cluster_centres"], replace)
-        size_df = centre_df.filter(F.col("size") > 0).select("cluster_id", "size")
-        write_parquet(size_df, paths["cluster_sizes"], replace)
-        report = spark.createDataFrame([(k, seed, score)], "k int, seed int, silhouette double")
+        write_parquet(centre_df.filter(F.col("size") > 0).select("cluster_id", "size"), paths["cluster_sizes"], replace)
+        scaling = [(i, c, *moments[c]) for i, c in enumerate(cols)]
+        write_parquet(spark.createDataFrame(scaling, "position int, feature string, mean double, deviation double"),
+                      paths["feature_scaling"], replace)
+        report = spark.createDataFrame([(k, seed, score, cost)], "k int, seed int, silhouette double, cost double")
         write_parquet(report, paths["cluster_report"], replace)
     finally:
         data.unpersist()
@@ -125,15 +144,34 @@ def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int =
 def saved_cluster_run(spark: SparkSession, output: str) -> ClusterRun:
     """A finished clustering, read back from its folder, to serve requests without fitting again."""
     paths = {name: f"{output.rstrip('/')}/{name}" for name in CLUSTER_OUTPUTS}
+    report = spark.read.parquet(paths["cluster_report"]).first()
     return ClusterRun(
         clustered=spark.read.parquet(paths["shows_clustered"]),
-        silhouette=spark.read.parquet(paths["cluster_report"]).first()["silhouette"],
+        silhouette=report["silhouette"],
+        cost=report["cost"],
         sizes=spark.read.parquet(paths["cluster_sizes"]),
         centres=spark.read.parquet(paths["cluster_centres"]),
+        scaling=spark.read.parquet(paths["feature_scaling"]),
         paths=paths,
     )
 
 
+def place_in_clusters(features: DataFrame, run: ClusterRun) -> DataFrame:
+    """Put feature rows into the nearest cluster of a finished run, without fitting again.
+
+    Each row depends on the saved scaling and centres alone (one row per feature and cluster).
+    """
+    moments = {r["feature"]: (r["mean"], r["deviation"]) for r in run.scaling.orderBy("position").collect()}
+    cols = list(moments)
+    centres = [(r["cluster_id"], r["centre"]) for r in run.centres.orderBy("cluster_id").collect()]
+    z = [c.alias(f"z_{name}") for c, name in zip(standardized_columns(cols, moments), cols)]
+    placed = assign_nearest(features.select("show_id", "name", "vote_count", *z), [f"z_{c}" for c in cols], centres)
+    own = F.element_at(F.create_map(*[part for i, centre in centres for part in (
+        F.lit(i), F.array(*[F.lit(float(v)) for v in centre]))]), F.col("cluster_id"))
+    return placed.select("show_id", "name", "vote_count", "cluster_id", own.alias("centre"),
+                         F.sqrt("sq_distance").alias("distance"))
+
+
 def _sweep_run(data: DataFrame, k: int, seed: int, rows: int, n_features: int,
                clock: Callable[[], dt.datetime]) -> tuple:
     model = fit_kmeans(data, k, seed)
@@ -155,9 +193,7 @@ def kmeans_sweep(spark: SparkSession, source: str, ks: Sequence[int] = SWEEP_KS,
     Fits are independent distributed jobs, so up to ``parallel_fits`` of them
     are submitted at once from driver threads and share the executors.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    _labels, cols, features, data = _prepared(spark, source, with_popularity=False)
+    cols, data = sweep_input(spark, source)
     try:
         rows = data.count()
         grid = [(k, seed) for k in ks for seed in seeds]
@@ -165,7 +201,6 @@ def kmeans_sweep(spark: SparkSession, source: str, ks: Sequence[int] = SWEEP_KS,
             runs = list(pool.map(lambda ks_: _sweep_run(data, ks_[0], ks_[1], rows, len(cols), clock), grid))
     finally:
         data.unpersist()
-        features.unpersist()
     return spark.createDataFrame(runs, RUN_LOG_SCHEMA)
 
 
@@ -227,8 +262,6 @@ def cluster_profile(clustered: DataFrame, labels: Sequence[str], top_genres: int
 
 
 def feature_standardize_query(spark: SparkSession, path: str) -> DataFrame:
-    from marquee.session import materialize
-
     catalog = load_clean_catalog(spark, path)
     labels = catalog.genre_labels()
     cols = clustering_features(labels)
@@ -238,8 +271,6 @@ def feature_standardize_query(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _cluster_run(spark: SparkSession, path: str) -> ClusterRun:
-    from marquee.session import work_dir
-
     return run_cluster_catalog(spark, path, work_dir(spark, "cluster_catalog"))
 
 
@@ -271,8 +302,6 @@ def run_kmeans_sweep(spark: SparkSession, source: str, output: str, replace: boo
 
 
 def kmeans_sweep_job_query(spark: SparkSession, path: str) -> DataFrame:
-    from marquee.session import work_dir
-
     return run_kmeans_sweep(spark, path, work_dir(spark, "kmeans_sweep"))
 
 

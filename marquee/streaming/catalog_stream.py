@@ -8,12 +8,13 @@ that show's rows only, joining the changed records with the fixed tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.plans.catalog import CATALOG_COLUMNS, serving_catalog
 from marquee.plans.cleaning import CLEAN_COLUMNS, CleanCatalog, build_clean_catalog, clean_rows
 from marquee.session import work_dir
 from marquee.sources.tables import CatalogTables, load_catalog, table_path
-from marquee.streaming.changelog import ChangeLog, derived_table, run_until_caught_up
+from marquee.streaming.changelog import ChangeLog, changed_keys, derived_table, run_until_caught_up
 
 
 def _catalog_for(tables: CatalogTables, changed: DataFrame) -> CleanCatalog:
@@ -55,6 +56,21 @@ def run_serving_catalog_stream(spark: SparkSession, shows_source: str, tables: C
     return derived_table(spark, log, CATALOG_COLUMNS)
 
 
+def catalog_changes_since(spark: SparkSession, target: str, batch: int) -> DataFrame:
+    """What a copy of the serving catalog taken after ``batch`` needs to catch up with ``target``.
+
+    A changed show gives all its present rows as ``upsert``; one that has left the catalog
+    gives a single ``delete`` row that holds its show_id alone.
+    """
+    log = ChangeLog(target)
+    changed = changed_keys(spark, log, batch)
+    present = derived_table(spark, log, CATALOG_COLUMNS).join(changed, "show_id", "left_semi")
+    earlier = derived_table(spark, log, ["show_id"], before=batch + 1).distinct()
+    gone = earlier.join(changed, "show_id", "left_semi").join(present.select("show_id"), "show_id", "left_anti")
+    upserts = present.select(F.lit("upsert").alias("change"), *CATALOG_COLUMNS)
+    return upserts.unionByName(gone.withColumn("change", F.lit("delete")), allowMissingColumns=True)
+
+
 def clean_catalog_stream_query(spark: SparkSession, path: str) -> DataFrame:
     return run_clean_catalog_stream(spark, table_path(path, "shows"), load_catalog(spark, path),
                                     work_dir(spark, "clean_catalog_stream"))

@@ -234,10 +234,21 @@ def current_table(spark: SparkSession, log: ChangeLog) -> DataFrame:
     return first_per_key(records.drop("batch_id"), ["show_id"], CURRENT_RECORD_ORDER)
 
 
-def derived_table(spark: SparkSession, log: ChangeLog, columns: list[str]) -> DataFrame:
-    """Derived rows of every key, taken from the latest batch that changed the key."""
+def changed_keys(spark: SparkSession, log: ChangeLog, batch: int) -> DataFrame:
+    """Keys whose current record differs from the one after ``batch``, or that had none then.
+
+    Only a record that beats the current one is ever written, so any later write is a change.
+    """
     records = _view(spark, log, "records")
-    rows = _view(spark, log, "rows")
+    if records is None:
+        raise ValueError("no batch has been processed yet")
+    return records.filter(F.col("batch_id") > batch).select("show_id").distinct()
+
+
+def derived_table(spark: SparkSession, log: ChangeLog, columns: list[str], before: int | None = None) -> DataFrame:
+    """Derived rows of every key, taken from the latest batch (below ``before``) that changed the key."""
+    records = _view(spark, log, "records", before)
+    rows = _view(spark, log, "rows", before)
     if records is None or rows is None:
         raise ValueError("no batch has been processed yet")
     latest = records.groupBy("show_id").agg(F.max("batch_id").alias("batch_id"))

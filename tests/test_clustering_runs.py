@@ -3,7 +3,9 @@
 import numpy as np
 
 from marquee.plans import clustering, recommend
+from marquee.plans.cleaning import load_clean_catalog
 from marquee.plans.clustering import best_run, read_run_log, run_cluster_catalog, run_kmeans_sweep, saved_cluster_run
+from marquee.plans.features import build_features
 
 
 def test_saved_run_reports_and_serves(spark, data_root, scratch, monkeypatch):
@@ -29,7 +31,9 @@ def test_rows_lie_in_their_nearest_cluster(spark, data_root, scratch):
     run = run_cluster_catalog(spark, folder, f"{scratch}/run", k=5, seed=2)
     centres = {r.cluster_id: np.array(r.centre) for r in run.centres.collect()}
     own = {(r.show_id, r.vote_count): r.cluster_id for r in run.clustered.collect()}
-    _, cols, features, data = clustering._prepared(spark, folder, with_popularity=True)
+    catalog = load_clean_catalog(spark, folder)
+    labels = catalog.genre_labels()
+    data = clustering.scaled_features(build_features(catalog, labels), clustering.clustering_features(labels))
     for r in data.select("show_id", "vote_count", "features").collect():
         away = {i: ((c - r.features.toArray()) ** 2).sum() for i, c in centres.items()}
         assert away[own[r.show_id, r.vote_count]] <= min(away.values()) + 1e-9

@@ -11,6 +11,7 @@ from marquee.plans.catalog import serving_catalog
 from marquee.plans.cleaning import build_clean_catalog, clean_rows
 from marquee.sources.tables import load_catalog
 from marquee.streaming.catalog_stream import (
+    catalog_changes_since,
     clean_catalog_stream_query,
     run_clean_catalog_stream,
     run_serving_catalog_stream,
@@ -98,3 +99,25 @@ def test_streams_read_a_table_of_part_files(spark, data_root, scratch):
     }
     for query, rows in expected.items():
         _same(query(spark, folder), rows)
+
+
+def test_changes_bring_an_older_catalog_up_to_date(spark, data_root, scratch):
+    tables = load_catalog(spark, f"{data_root}/odd")
+    parts = _stage_in_parts(spark, tables.shows, f"{scratch}/parts", parts=3)
+    # Made up for the test: a last batch in which a served show turns into one for adults.
+    leaving = serving_catalog(build_clean_catalog(tables)).select(F.min("show_id")).first()[0]
+    last = current_records(tables.shows).filter(F.col("show_id") == leaving).withColumn("adult", F.lit(1)).withColumn(
+        "updated_at", F.lit("2099-01-01").cast("timestamp")).withColumn("show_id", F.col("show_id").cast("string"))
+    last.select(*tables.shows.columns).coalesce(1).write.parquet(f"{scratch}/parts/last")
+    source, target, after = f"{scratch}/incoming", f"{scratch}/serving", []
+    for i, part in enumerate([*parts, f"{scratch}/parts/last"]):
+        _arrive(spark, part, source, f"p{i}")
+        rows = run_serving_catalog_stream(spark, source, tables, target, snapshot_every=2)
+        after.append(normalized(tuple(r) for r in rows.collect()))
+    for batch, older in enumerate(after):
+        changes = catalog_changes_since(spark, target, batch).collect()
+        listed = {r.show_id for r in changes}
+        kept = normalized(row for row in older.elements() if row[0] not in listed)
+        assert kept + normalized(tuple(r)[1:] for r in changes if r.change == "upsert") == after[-1]
+        assert [r.show_id for r in changes if r.change == "delete"].count(leaving) == (leaving in {
+            row[0] for row in older.elements()})
