@@ -29,8 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("b"))
         small = large.join(low.withColumnRenamed("b", "low"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = materialize(small.where("a > b").unionByName(low).distinct(), "edges")
-        # Done when no root is itself below another node.
-        if links.join(links.select(F.col("a").alias("b")).distinct(), "b", "left_semi").isEmpty():
+        # Done when every node has one root, and no root is itself below another node.
+        parents = links.groupBy("a").agg(F.count("*").alias("parents"))
+        if parents.where("parents > 1").isEmpty() and links.join(
+                parents.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
             break
     rooted = links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
     return rooted.unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())

@@ -59,6 +59,20 @@ def test_components_of_long_paths_and_stars(spark):
     assert got == {**dict.fromkeys(range(10, 61), 10), **dict.fromkeys(range(100, 150), 100), 199: 199, 200: 199}
 
 
+def test_components_of_paths_with_shuffled_ids(spark):
+    rng, edges, root = random.Random(4), [], {}
+    for start in range(0, 4000, 100):
+        ids = rng.sample(range(start, start + 100), rng.randrange(2, 50))
+        edges += zip(ids, ids[1:])
+        root |= dict.fromkeys(ids, min(ids))
+    edges += [(-1, -4), (-4, -3), (-3, -6), (-6, -5), (-5, -2)]
+    root |= dict.fromkeys(range(-6, 0), -6)
+    edges += [(5001, 5004), (5004, 5003), (5003, 5006), (5006, 5005), (5005, 5002)]
+    root |= dict.fromkeys(range(5001, 5007), 5001)
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted((r.id, r.component_id) for r in got) == sorted(root.items())
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
