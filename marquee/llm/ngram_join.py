@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,23 +83,26 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per row: the set's size, a digest of it, its prefix, rarest shingle first, and its histogram."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, n))
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # On Arrow data: pandas would turn a column of ids into floats where one is null.
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows, out = batch.iloc[at:at + 1000], []
-                for text in rows["text"]:
+            for at in range(0, batch.num_rows, 1000):
+                rows, out = batch.slice(at, 1000), []
+                for text in rows["text"].to_pylist():
                     s = shingle_set(text, n)
                     if not len(s):
                         out.append((0, None, [], []))
                         continue
                     rare = s[np.argsort(counts.value[_slot(s)], kind="stable")]
                     keep = len(s) - -(-percent * len(s) // 100) + 1
-                    histogram = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=RANGES)
+                    histogram = np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype(np.int32)
                     out.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), rare[:keep].view(np.int64), histogram))
-                yield pd.DataFrame(out, columns=["n", "node", "prefix", "histogram"]).assign(id=rows["id"].to_numpy())
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*out), kinds)]
+                yield pa.RecordBatch.from_arrays([*columns, rows["id"]], ["n", "node", "prefix", "histogram", "id"])
 
+    kinds = pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(sign, f"n long, node binary, prefix array<long>, histogram array<int>, id {id_type}")
+    return docs.mapInArrow(sign, f"n long, node binary, prefix array<long>, histogram array<int>, id {id_type}")
 
 
 def _may_reach(percent: int, common: Column, size_a: Column, size_b: Column) -> Column:
@@ -153,11 +157,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     reaches over links, itself included.  The join is exact: no pair is lost to a cap or a
     sample.  Texts with fewer than ``n`` words count as one shingle; null, empty and blank
     texts have none and link with nothing.  Rows that repeat an id are one document, linked
-    by each of its texts.  No rows give no rows; other columns are ignored.
+    by each of its texts.  Rows without an id have their number of shingles and a null
+    component; they link with nothing.  No rows give no rows; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = materialize(_signatures(docs, n, percent), "signatures")
-    nodes = materialize(rows.where("n > 0").groupBy("node").agg(F.min(F.struct("id", "n", "prefix", "histogram"))
+    nodes = materialize(rows.where("n > 0 AND id IS NOT NULL").groupBy("node").agg(F.min(F.struct("id", "n", "prefix", "histogram"))
                                                                  .alias("first")).select("node", "first.*"), "nodes")
     postings = nodes.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
     # The pivot is the document in which the shingle comes first: it has the fewest rare ones of its own.
@@ -190,7 +195,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     named = named.select("node", F.coalesce("component_id", "first").alias("component_id"))
     return rows.select("id", "n", "node").join(named, "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"))
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
 
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:

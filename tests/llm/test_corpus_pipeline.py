@@ -27,6 +27,14 @@ def test_first_of_near_duplicates_stays(spark, data_root):
     assert sorted(r.doc_id for r in left) == [3, 4, 9]
 
 
+def test_documents_without_an_id_stay(spark, data_root):
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = [(None, text, "en", "a", 1), (9, text, "en", "a", 1), (5, text, "en", "a", 1), (None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, spark.read.parquet(f"{data_root}/odd/documents.parquet").schema)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, f"{data_root}/odd").collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 5]
+
+
 def test_run_ends_with_whole_windows(spark, data_root):
     pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     sizes = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"))

@@ -73,6 +73,16 @@ def test_components_of_paths_with_shuffled_ids(spark):
     assert sorted((r.id, r.component_id) for r in got) == sorted(root.items())
 
 
+def test_rows_without_an_id(spark):
+    big = (1 << 60) + 1  # an id that a float cannot hold
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(None, text), (big + 4, text), (big, text), (None, None), (None, "a b c d e f"), (7, "a b c d e f"), (8, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = [tuple(r) for r in similar_documents(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, 46, None), (big + 4, 46, big), (big, 46, big), (None, 0, None),
+                                           (None, 2, None), (7, 2, 7), (8, 1, 8)], key=str)
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
