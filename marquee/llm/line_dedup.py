@@ -1,7 +1,7 @@
 """Removing passages that repeat across documents, found by windows of three lines.
 
-A long line is read as its sentences, so a repeated passage is found inside a paragraph
-as well.  Every window is hashed and counted over all documents; its first occurrence
+A long line is read as its sentences, and these in pieces that their words set, so a
+repeated passage is found inside a paragraph and from the middle of a sentence as well.  Every window is hashed and counted over all documents; its first occurrence
 stays, and the lines that later ones cover are merged into spans and cut out.
 """
 
@@ -14,10 +14,16 @@ from marquee.session import materialize
 from marquee.sources.tables import parquet_scan, table_path
 
 LINES = 3
-LONG_LINE = 100  # characters from which a line is read as its sentences
+LONG_LINE = 100  # characters from which a line is read as pieces of its sentences
 # Neither pattern goes back over what it has read, so long texts cost no more per character.
 LINE = r"(?!\z)[^\n]*+(?:\n(?![ \t]*+\S)[^\n]*+)*+\n?"  # blank lines stay with the line before them
-SENTENCE = r"\s*+(?:\S++(?<![.!?])\s++){0,15}\S++\s*+"  # up to 16 words
+# About every third last character of a word marks it.  A long sentence is cut after a marked word that two
+# unmarked ones follow, so copies of a passage are cut alike wherever they begin in their sentences.
+MARKS = "".join(f"\\u{c:04x}" for c in range(0x22, 0x100, 3)) + (
+    r"\u03b1-\u03b9\u0430-\u0439\u05d0-\u05d9\u0627-\u062f\u093e-\u0940\uac00-\ub9ff")
+UNMARKED = rf"\s++\S++(?<![{MARKS}])"
+INNER = rf"\S++(?<![.!?])(?:(?<![{MARKS}])|(?!{UNMARKED}{UNMARKED}))\s++"
+SENTENCE = rf"\s*+(?:{INNER}){{0,11}}\S++\s*+"  # up to 12 words
 
 
 def text_lines(text: Column) -> Column:

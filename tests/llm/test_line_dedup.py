@@ -3,7 +3,21 @@ import re
 import pandas as pd
 from pyspark.sql import functions as F
 
-from marquee.llm.line_dedup import line_dedup_query, text_lines, without_repeated_lines
+from marquee.llm.line_dedup import MARKS, line_dedup_query, text_lines, without_repeated_lines
+
+
+def pieces_of(line):
+    """A long line's words, cut at sentence ends, after marked words before two unmarked ones, and after 12."""
+    words = re.findall(r"(?a:\s*\S+(?:\s+\Z|\s)?\s*)", line)
+    bare = [w.strip(" \t\r\n\v\f") for w in words]
+    marked = [bool(re.search(f"[{MARKS}]$", w)) for w in bare]
+    out, piece = [], []
+    for i, word in enumerate(words):
+        piece.append(word)
+        if bare[i][-1] in ".!?" or marked[i] and marked[i + 1:i + 3] == [False, False] or len(piece) == 12:
+            out.append("".join(piece))
+            piece = []
+    return out + ["".join(piece)] * bool(piece)
 
 
 def lines_of(text):
@@ -11,7 +25,7 @@ def lines_of(text):
     out = []
     for line in re.split(r"(?<=\n)(?=[ \t]*[^ \t\n\v\f\r])", text or ""):
         long = len(line) > 100 and line.strip(" \t\n\v\f\r")
-        out += re.findall(r"(?a:\s*(?:\S*[^\s.!?]\s+){0,15}\S+\s*)", line) if long else [line]
+        out += pieces_of(line) if long else [line]
     return out
 
 
@@ -50,6 +64,18 @@ def test_equals_one_pass_over_all_documents(spark):
     assert "street" not in left[13] + left[14]
 
 
+def test_passages_within_long_sentences(spark):
+    passage = ("when the river rose over the old stone bridge and the people of the lower town carried their beds and "
+               "chairs up the hill to the school where a teacher had lit the stove and boiled water for everyone who "
+               "came in from the rain with wet shoes and nothing to eat since the morning of the day before")
+    starts = [" ".join("It was told again by many others in that long and cold winter".split()[:n]) for n in range(1, 14)]
+    docs = spark.createDataFrame([(i, f"{s} {passage} and so it{i} ended") for i, s in enumerate(starts)],
+                                 "doc_id long, text string")
+    left = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert passage in left[0]
+    assert all("boiled water for everyone" not in left[i] for i in range(1, 13))
+
+
 def test_lines_rebuild_every_text(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     assert docs.where(~F.array_join(text_lines(F.col("text")), "").eqNullSafe(F.coalesce("text", F.lit("")))
