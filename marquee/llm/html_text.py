@@ -39,16 +39,22 @@ SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "hidden", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "content", "hidden", "named", "points", "total", "size", "linked")
 
     def __init__(self, tag: str, parent: Element | None, hidden: bool = False):
         self.tag, self.parent, self.hidden = tag, parent, hidden
         self.content: list[Element | str] = []
-        self.points, self.size, self.linked = 0.0, 0, 0
+        self.named = False  # its class or id has a word of MARKS
+        self.points, self.total, self.size, self.linked = 0.0, 0.0, 0, 0
+
+
+def _names(attributes: dict[str, str | None]) -> set[str]:
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    return set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
 
 
 def _is_other(tag: str, attributes: dict[str, str | None], inside: Element) -> bool:
-    """Whether an element is a menu, notice, advert, comment or the like, by its tag, role, class or id."""
+    """Whether an element is a menu, notice, advert or the like, by its tag, role or style."""
     if tag in OTHER or (attributes.get("role") or "").lower() in ROLES:
         return True
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
@@ -57,10 +63,7 @@ def _is_other(tag: str, attributes: dict[str, str | None], inside: Element) -> b
         return True
     if tag in ("html", "body", "main"):
         return False
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    names = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
-    if names & MARKS:
-        return True
+    names = _names(attributes)
     if tag == "header" or "header" in names and tag == "div":  # the page's own, not an article's
         while inside is not None and inside.tag not in ("article", "main"):
             inside = inside.parent
@@ -103,6 +106,7 @@ class Page(HTMLParser):
             self.at.content.append(" " if tag in ("br", "hr") else "")
             return
         element = Element(tag, self.at, _is_other(tag, dict(attrs), self.at))
+        element.named = tag not in ("html", "body", "main", "article") and not MARKS.isdisjoint(_names(dict(attrs)))
         self.at.content.append(element)
         self.at = element
         self.open[tag] += 1
@@ -140,6 +144,10 @@ def _block(element: Element) -> Element:
 
 def _score(root: Element) -> None:
     """Give every element its size, its linked part and the points of the paragraphs inside."""
+    for node, _, over in _visible(root):
+        if isinstance(node, Element) and not over:
+            node.points, node.total, node.size, node.linked = 0.0, 0.0, 0, 0
+    root.points, root.total, root.size, root.linked = 0.0, 0.0, 0, 0
     own: dict[Element, list[str]] = {}
     links = 0
     for node, parent, over in _visible(root):
@@ -164,6 +172,28 @@ def _score(root: Element) -> None:
         while around is not None and share > 0.001:
             around.points += points * share
             around, share = around.parent, share / 2
+        block.total += points
+
+
+def _hide_named(root: Element) -> None:
+    """Hide elements for their class or id, but not where the page's article is inside them."""
+    _score(root)
+    found, around, starts, named = 0, 0, {}, []
+    for node, parent, over in _visible(root):
+        if not isinstance(node, Element) or node.hidden:
+            continue
+        article = node.tag == "article"
+        around += article * (-1 if over else 1)
+        if over:
+            parent.total += node.total
+            found += article and node.total > 0
+            if node.named:
+                named.append((node, around or found > starts[node]))
+        elif node.named:
+            starts[node] = found
+    for element, has_article in named:
+        # Long comments beside an article can hold most of the points, but not the article.
+        element.hidden = element.total <= root.total / 2 or found > 0 and not has_article
 
 
 def _link_density(element: Element) -> float:
@@ -194,6 +224,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root = Page(html).root
+    _hide_named(root)
     _score(root)
     parts = []
     for top in _container(root):

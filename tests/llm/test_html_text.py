@@ -34,6 +34,16 @@ def test_article_is_found(name):
     assert text in (None, main_text(html))
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post category-social">{}</article><div><p>Other words.</p></div>',
+    '<div class="layout has-sidebar"><article>{}</article></div><div><p>Other words.</p></div>',
+    '<div class="layout has-sidebar"><div>{}</div></div>',
+    '<article>{}</article><div id="comments"><p>' + "I saw the lake, too, and it was high. " * 40 + "</p></div>",
+])
+def test_class_names_do_not_hide_the_article(page):
+    assert main_text(page.format(f"<p>{STORY}</p>" * 3)) == " ".join([STORY] * 3)
+
+
 def test_very_deep_and_long_pages():
     assert main_text("<div>" * 20000 + STORY) == STORY
     assert main_text(f"<p>{STORY}</p>" * 5000) == " ".join([STORY] * 5000)
