@@ -2,7 +2,7 @@
 
 Paragraphs earn points for their length and commas and pass them on to the elements around
 them, less the further out.  Points are discounted by the share of text inside links.  The
-element with the most points holds the article; siblings that look like part of it are kept.
+element with the most points holds the article; siblings with text of their own are kept.
 """
 
 from __future__ import annotations
@@ -213,10 +213,8 @@ def _container(root: Element) -> list[Element]:
         around = around.parent
     if best.parent is None:
         return [best]
-    least = best.points * 0.2
     return [e for e in best.parent.content if isinstance(e, Element) and not e.hidden and (
-        e is best or e.points * (1 - _link_density(e)) >= least and _link_density(e) < 0.5
-        or e.tag == "p" and e.size > 60 and _link_density(e) < 0.25 or e.tag in ("h1", "h2"))]
+        e is best or e.size and _link_density(e) < 0.5 or e.tag in ("h1", "h2"))]
 
 
 def main_text(html: str | None) -> str:
@@ -226,7 +224,7 @@ def main_text(html: str | None) -> str:
     root = Page(html).root
     _hide_named(root)
     _score(root)
-    parts = []
+    parts, links, begun = [], [], False
     for top in _container(root):
         skip = None
         for node, parent, over in _visible(top):
@@ -234,10 +232,15 @@ def main_text(html: str | None) -> str:
                 if over:
                     skip = None if skip is node else skip
                 elif skip is None and node.tag in ("ul", "ol", "dl", "div", "table", "section") and _link_density(node) > 0.6:
-                    skip = node  # a list of links within the article
+                    skip = node  # a list of links: part of the article if it stands between paragraphs
                 if node.tag in BLOCKS:
-                    parts.append(" ")
-            elif skip is None:
+                    (parts if skip is None else links).append(" ")
+            elif skip is not None:
+                links += [node] * begun
+            else:
+                if node.strip() and not re.fullmatch("h[1-6]", _block(parent).tag):
+                    parts += [*links, " "] if links else []
+                    links, begun = [], True
                 parts.append(node)
         parts.append(" ")
     return " ".join("".join(parts).split())

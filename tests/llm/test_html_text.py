@@ -44,6 +44,13 @@ def test_class_names_do_not_hide_the_article(page):
     assert main_text(page.format(f"<p>{STORY}</p>" * 3)) == " ".join([STORY] * 3)
 
 
+def test_short_sections_and_link_lists_stay():
+    page = f"<div><div>{f'<p>{STORY}</p>' * 8}</div><div><p>The closing words.</p></div></div>"
+    assert main_text(page) == " ".join([STORY] * 8 + ["The closing words."])
+    page = f"<article><p>{STORY}</p><ul><li><a href=x>First source</a></ul><p>{STORY}</p><ul><li><a href=y>Next</a></ul></article>"
+    assert main_text(page) == f"{STORY} First source {STORY}"
+
+
 def test_very_deep_and_long_pages():
     assert main_text("<div>" * 20000 + STORY) == STORY
     assert main_text(f"<p>{STORY}</p>" * 5000) == " ".join([STORY] * 5000)
