@@ -105,8 +105,8 @@ def fit_router(x: np.ndarray, parts: int, n: int, recall: float, steps: int = 20
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, v) of the rows whose vector is not null or zero and has finite components only."""
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    """(id, v) of the rows with an id whose vector is not null or zero and has finite components only."""
+    rows = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return rows.where(F.coalesce(finite, F.lit(False)) & F.exists("v", lambda x: x != 0))
 
@@ -119,7 +119,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, n: int = 20, reca
     Returns ``query_id``, ``rank`` from 1, ``id_col`` and ``score``, an inner product of the
     original vectors in double precision; ties go to the smaller id.  A row is no neighbour of a
     query with its id.  Vectors that are null or zero, hold null or non-finite components, or
-    have another length than most take no part.  Rows that repeat an id and vector count once.
+    have another length than most take no part, nor do rows without an id.  Rows that repeat an id and vector count once.
 
     The router is fitted on at most ``sample_rows`` rows, drawn by a hash of their id; all rows are
     filed and searched.  Use more ``parts`` for larger tables.  Parts of any size are compared in

@@ -14,12 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tokens import TOKEN, WordEncoder, read_vocabulary, vocabulary_path
+from marquee.llm.tokens import TOKEN, read_vocabulary, slices, vocabulary_path, word_encoder
 from marquee.session import materialize
 from marquee.sources.tables import parquet_scan, table_path
 
@@ -89,19 +89,23 @@ def _tokenized(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Each row's ids and its place among the rows of its source in the same task."""
     end = np.array([end_id], TOKEN).tobytes()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, task, used = WordEncoder(vocabulary), TaskContext.get().partitionId(), {}
+    # On Arrow data: pandas would turn a column of ids into floats where one is null.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, task, used = word_encoder(vocabulary), TaskContext.get().partitionId(), {}
         for batch in batches:
-            sources = [None if pd.isna(s) else s for s in batch["source"]]
-            ids = [encoder(text) + end for text in batch["text"]]
-            begins = []
-            for source, data in zip(sources, ids):
-                begins.append(used.get(source, 0))
-                used[source] = begins[-1] + len(data) // TOKEN.itemsize
-            yield pd.DataFrame({"id": batch["id"], "source": sources, "task": task, "begin": begins, "ids": ids})
+            for rows in slices(batch):
+                sources = rows["source"].to_pylist()
+                ids = [data + end for data in encoder.encode_all(rows["text"].to_pylist())]
+                begins = []
+                for source, data in zip(sources, ids):
+                    begins.append(used.get(source, 0))
+                    used[source] = begins[-1] + len(data) // TOKEN.itemsize
+                yield pa.RecordBatch.from_arrays(
+                    [rows["id"], rows["source"], pa.array([task] * len(ids), pa.int32()), pa.array(begins, pa.int64()),
+                     pa.array(ids, pa.binary())], ["id", "source", "task", "begin", "ids"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(encode, f"id {id_type}, source string, task int, begin long, ids binary")
+    return docs.mapInArrow(encode, f"id {id_type}, source string, task int, begin long, ids binary")
 
 
 def pack_mixture(docs: DataFrame, vocabulary_file: str, window: int = 2048, quantum: int = 128,
@@ -115,7 +119,8 @@ def pack_mixture(docs: DataFrame, vocabulary_file: str, window: int = 2048, quan
     ``length`` in the document, its ``doc_tokens``, ``sequence_id``, ``offset`` there and
     the piece's ``ids`` (little-endian unsigned 32-bit).  Only the last sequence can be
     short.  Null and empty texts hold the end id alone; a null source is a source of its
-    own; repeated rows are packed as often as they occur; no rows give no pieces.  Other
+    own; repeated rows are packed as often as they occur, rows without an id too; no rows give
+    no pieces.  Other
     columns are ignored.  The queue lengths, one row per source, pass through the driver.
     """
     spark = docs.sparkSession
@@ -134,26 +139,25 @@ def pack_mixture(docs: DataFrame, vocabulary_file: str, window: int = 2048, quan
     share = lengths.astype(float) if weights is None else np.array([float(weights.get(s, 1)) for s in names])
     schedule = Schedule(lengths, share, window, quantum)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.iloc[at:at + 500]
-                ids = batch["ids"].tolist()
-                n = np.array([len(x) // TOKEN.itemsize for x in ids], np.int64)
-                queue = np.array([number[None if pd.isna(s) else s] for s in batch["source"]])
-                row, start, size, sequence, offset = schedule.pieces(queue, batch["begin"].to_numpy(), n)
-                w = TOKEN.itemsize
-                yield pd.DataFrame({
-                    id_col: batch["id"].to_numpy()[row], "start": start, "length": size, "doc_tokens": n[row],
-                    "sequence_id": sequence, "offset": offset,
-                    "ids": [ids[r][a * w:(a + b) * w] for r, a, b in zip(row, start.tolist(), size.tolist())],
-                })
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w = TOKEN.itemsize
+        for batch in batches:
+            for rows in slices(batch, 500):
+                ids = rows["ids"].to_pylist()
+                n = np.array([len(x) // w for x in ids], np.int64)
+                queue = np.array([number[s] for s in rows["source"].to_pylist()])
+                row, start, size, sequence, offset = schedule.pieces(queue, rows["begin"].to_numpy(), n)
+                pieces = [ids[r][a * w:(a + b) * w] for r, a, b in zip(row, start.tolist(), size.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [rows["id"].take(pa.array(row)), *map(pa.array, (start, size, n[row], sequence, offset)),
+                     pa.array(pieces, pa.binary())],
+                    [id_col, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     placed = tokens.alias("t").join(queues.alias("q"), F.col("t.source").eqNullSafe(F.col("q.source"))
                                     & (F.col("t.task") == F.col("q.task")))
     placed = placed.select("t.id", "t.source", (F.col("t.begin") + F.col("q.base")).alias("begin"), "t.ids")
     id_type = tokens.schema["id"].dataType.simpleString()
-    return placed.mapInPandas(cut, f"`{id_col}` {id_type}, {PIECES}")
+    return placed.mapInArrow(cut, f"`{id_col}` {id_type}, {PIECES}")
 
 
 def packed_documents_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,14 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.text_stats import FEATURES, text_stats
+from marquee.llm.tokens import slices
 from marquee.sources.tables import parquet_scan, table_path
 
 
-
 @dataclass(frozen=True)
 class Condition:
     """A count per word (or the number of words itself) above, or not above, a threshold."""
@@ -108,15 +109,19 @@ def passes(rules: list[Rule]) -> Column:
 
 
 def with_text_stats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and the statistics of every text; all 0 for null and empty texts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``id_col`` and the statistics of every text; all 0 for null and empty texts.
+
+    Rows that repeat an id, or have none, are judged each for itself.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stats = pd.DataFrame([text_stats(t) for t in batch["text"]], columns=FEATURES, dtype="int64")
-            yield stats.assign(id=batch["id"].to_numpy())
+            for rows in slices(batch, 1000):
+                stats = np.array([text_stats(t) for t in rows["text"].to_pylist()], np.int64)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, stats.T), rows["id"]], [*FEATURES, "id"])
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    counted = docs.mapInPandas(count, ", ".join(f"{f} long" for f in FEATURES) + f", id {kind}")
+    counted = docs.mapInArrow(count, ", ".join(f"{f} long" for f in FEATURES) + f", id {kind}")
     return counted.select(F.col("id").alias(id_col), *FEATURES)
 
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tokens import TOKEN, WordEncoder, read_vocabulary, vocabulary_path
+from marquee.llm.mixing import word_count
+from marquee.llm.tokens import TOKEN, read_vocabulary, slices, vocabulary_path, word_encoder
 from marquee.session import materialize, work_dir
 from marquee.sources.tables import parquet_scan, table_path
 from marquee.streaming.changelog import path_exists
@@ -24,21 +25,24 @@ BATCHES = "source string, lang string, tokenizer string, documents long, tokens
 
 
 def token_counts(docs: DataFrame, vocabulary_file: str, tokenizer: str, id_col: str = "doc_id") -> DataFrame:
-    """``id_col``, source, lang, tokenizer, tokens and a digest of the text for every document."""
+    """``id_col``, source, lang, tokenizer and tokens of every row.
+
+    Null and empty texts have no tokens.  Rows that repeat an id, or have none, count each.
+    """
     vocabulary = read_vocabulary(vocabulary_file)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(vocabulary)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(vocabulary)
         for batch in batches:
-            tokens = [len(encoder(text)) // TOKEN.itemsize for text in batch["text"]]
-            yield batch.drop(columns="text").assign(tokens=tokens)
+            for rows in slices(batch):
+                tokens = [len(ids) // TOKEN.itemsize for ids in encoder.encode_all(rows["text"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([rows["id"], rows["source"], rows["lang"], pa.array(tokens, pa.int64())],
+                                                 ["id", "source", "lang", "tokens"])
 
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.select(F.col(id_col).alias("id"), F.col("source").cast("string"), F.col("lang").cast("string"),
-                       F.sha2(text, 256).alias("digest"), "text")
+    docs = docs.select(F.col(id_col).alias("id"), F.col("source").cast("string"), F.col("lang").cast("string"), "text")
     kind = docs.schema["id"].dataType.simpleString()
-    counted = docs.mapInPandas(count, f"id {kind}, source string, lang string, digest string, tokens long")
-    return counted.select(F.col("id").alias(id_col), "source", "lang", F.lit(tokenizer).alias("tokenizer"), "tokens", "digest")
+    counted = docs.mapInArrow(count, f"id {kind}, source string, lang string, tokens long")
+    return counted.select(F.col("id").alias(id_col), "source", "lang", F.lit(tokenizer).alias("tokenizer"), "tokens")
 
 
 def inserted(counts: DataFrame) -> DataFrame:
@@ -87,12 +91,11 @@ def token_totals(spark: SparkSession, store: str) -> DataFrame:
 
 
 def token_rollup_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of all distinct texts: every document is added, later copies of a text are taken away again."""
+    """Tokens of all documents: counted by words as they arrive, then revised to the tokenizer's counts."""
     docs = parquet_scan(spark, table_path(folder, "documents"))
+    first = docs.select("source", "lang", F.lit("words").alias("tokenizer"), word_count(F.col("text")).alias("tokens"))
     counts = materialize(token_counts(docs, vocabulary_path("word_bpe_49k.json"), "word_bpe_49k"), "token_counts")
-    first = counts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = counts.join(first, "digest").where("doc_id > first")
     store = work_dir(spark, "token_totals")
-    commit_batch(store, "documents", inserted(counts))
-    commit_batch(store, "copies", deleted(copies))
+    commit_batch(store, "arrived", inserted(first))
+    commit_batch(store, "tokenized", revised(first, counts))
     return token_totals(spark, store)

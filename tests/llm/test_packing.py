@@ -14,7 +14,7 @@ WORDS = "word_bpe_49k.json"
 
 def test_words_encode_as_whole_texts():
     path = vocabulary_path(WORDS)
-    encoder, whole = WordEncoder(read_vocabulary(path), most_words=20), Tokenizer.from_file(path)
+    encoder, whole = WordEncoder(read_vocabulary(path), most_words=40), Tokenizer.from_file(path)
     texts = ["", "  ", "It's THE end.\n\n(Really?) 12,345 don't", "été   nbsp em \x1c x", "你好 "
              "\U0001f600\U0001f600 ä", "x" * 5000, "́ lone accent", "İstanbul ΣΣ fí"] * 2
     for text in texts:
@@ -55,6 +55,12 @@ def test_pieces_rebuild_every_document(spark, rows):
     assert (pieces.groupby("sequence_id").length.sum().sort_index().iloc[:-1] == 256).all()
 
 
+def test_ids_stay_exact_beside_a_null(spark):
+    rows = [((1 << 60) + 1, "one", "a", None), (None, "two", "a", None), ((1 << 60) + 2, None, "a", None)]
+    pieces = pack_mixture(spark.createDataFrame(rows, SCHEMA).coalesce(1), vocabulary_path(WORDS))
+    assert {r.doc_id: r.doc_tokens for r in pieces.collect()} == {(1 << 60) + 1: 2, None: 2, (1 << 60) + 2: 1}
+
+
 def test_no_rows_give_no_pieces(spark):
     assert pack_mixture(spark.createDataFrame([], SCHEMA), vocabulary_path(WORDS)).count() == 0
 

@@ -38,24 +38,23 @@ def test_a_batch_written_twice_counts_once(spark):
 
 
 def test_rollup_equals_a_recount(spark, data_root):
-    docs = pd.read_parquet(f"{data_root}/odd/documents.parquet").drop_duplicates()
-    docs = docs.assign(text=docs.text.fillna("")).sort_values("doc_id").drop_duplicates("text")
     whole = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
     n, tokens = Counter(), Counter()
-    for r in docs.itertuples():
+    for r in pd.read_parquet(f"{data_root}/odd/documents.parquet").itertuples():
         key = (r.source, r.lang, "word_bpe_49k")
         n[key] += 1
-        tokens[key] += len(whole.encode(r.text, add_special_tokens=False).ids)
-    # Rows that repeat an id are no copies of one another.
-    every = pd.read_parquet(f"{data_root}/odd/documents.parquet")
-    repeats = every[every.duplicated()].merge(docs[["doc_id"]], on="doc_id")
-    for r in repeats.itertuples():
-        n[(r.source, r.lang, "word_bpe_49k")] += 1
-        tokens[(r.source, r.lang, "word_bpe_49k")] += len(whole.encode(r.text or "", add_special_tokens=False).ids)
+        tokens[key] += len(whole.encode(r.text or "", add_special_tokens=False).ids)
     got = {tuple(r)[:3]: tuple(r)[3:] for r in token_rollup_query(spark, f"{data_root}/odd").collect()}
     assert got == {k: (n[k], tokens[k]) for k in n}
 
 
+def test_ids_stay_exact_beside_a_null(spark):
+    rows = [((1 << 60) + 1, "a b", "s", "en"), (None, None, None, None), ((1 << 60) + 2, "", "s", None)]
+    counts = token_counts(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").coalesce(1),
+                          vocabulary_path("word_bpe_49k.json"), "v")
+    assert {r.doc_id: r.tokens for r in counts.collect()} == {(1 << 60) + 1: 2, None: 0, (1 << 60) + 2: 0}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string, tokens string")
     assert token_counts(docs, vocabulary_path("word_bpe_49k.json"), "v").count() == 0
