@@ -2,7 +2,8 @@
 
 Every file is in Arrow's random-access format, uncompressed.  A row is one sequence: its ids and
 its mask are lists of fixed size, so a memory-mapped file gives any sequence as an array without
-copying or decoding.  Documents follow each other without gaps, in the order of their ids.
+copying or decoding.  Ids take two bytes where the vocabulary allows it.  Documents follow each
+other without gaps, in the order of their ids.
 """
 
 from __future__ import annotations
@@ -38,15 +39,16 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 class SequenceWriter:
     """Writes documents one after the other into a file of sequences."""
 
-    def __init__(self, path: str, length: int, id_type: pa.DataType):
+    def __init__(self, path: str, length: int, id_type: pa.DataType, most_ids: int = 1 << 32):
         files, name = _open(path)
         files.create_dir(posixpath.dirname(name), recursive=True)
-        self._schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)),
+        token = pa.uint16() if most_ids <= 1 << 16 else pa.uint32()
+        self._schema = pa.schema([("ids", pa.list_(token, length)), ("mask", pa.list_(pa.uint8(), length)),
                                   ("documents", pa.list_(id_type))])
         self._length, self._sink = length, files.open_output_stream(name)
         self._writer = pa.ipc.new_file(self._sink, self._schema)
         self._room = BATCH * length
-        self._ids, self._mask = np.zeros(self._room, TOKEN), np.zeros(self._room, np.uint8)
+        self._ids, self._mask = np.zeros(self._room, token.to_pandas_dtype()), np.zeros(self._room, np.uint8)
         self._used, self._ended, self._places = 0, [], []
         self.tokens = self.documents = 0
 
@@ -134,7 +136,7 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, folder: str, length
         path = f"{folder.rstrip('/')}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
             for rows in slices(batch):
-                writer = writer or SequenceWriter(path, length, rows["id"].type)
+                writer = writer or SequenceWriter(path, length, rows["id"].type, max(encoder.size, end_id + 1))
                 for document, ids in zip(rows["id"].to_pylist(), encoder.encode_all(rows["text"].to_pylist())):
                     writer.add(document, ids + end)
         if writer:
@@ -159,7 +161,7 @@ def read_token_files(files: DataFrame, id_type: str = "long", id_col: str = "doc
                 rest = b""
                 for ids, mask, documents in SequenceFile(path).parts():
                     used = int(np.count_nonzero(mask))  # padding stands at the end only
-                    data, ends = ids[:used].tobytes(), (np.flatnonzero(mask == END) + 1) * TOKEN.itemsize
+                    data, ends = ids[:used].astype(TOKEN).tobytes(), (np.flatnonzero(mask == END) + 1) * TOKEN.itemsize
                     cuts = [0, *ends.tolist()]
                     found = [data[a:b] for a, b in zip(cuts, cuts[1:])]
                     if found:

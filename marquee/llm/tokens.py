@@ -35,10 +35,11 @@ class WordEncoder:
     Words already met are looked up; the tables are emptied at ``most_words``.
     """
 
-    def __init__(self, vocabulary: str, most_words: int = 600_000):
+    def __init__(self, vocabulary: str, most_words: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self.size = max(self._tokenizer.get_vocab().values(), default=0) + 1
         self._known: dict[bytes, bytes] = {}
         self._stems: dict[str, bytes] = {"": b""}
         self._most = most_words
