@@ -86,7 +86,10 @@ def test_null_profile_stream_counts_every_record_once(spark, data_root, scratch)
 
 def test_streams_read_a_table_of_part_files(spark, data_root, scratch):
     folder = f"{scratch}/tables"
-    shutil.copytree(f"{data_root}/odd", folder, ignore=shutil.ignore_patterns("shows.parquet"))
+    os.makedirs(folder)
+    for name in os.listdir(f"{data_root}/odd"):
+        if name != "shows.parquet":  # the content only: the tables may be read-only
+            shutil.copyfile(f"{data_root}/odd/{name}", f"{folder}/{name}")
     shows = spark.read.parquet(f"{data_root}/odd/shows.parquet")
     shows.repartition(3).write.parquet(f"{folder}/shows.parquet")
     tables = load_catalog(spark, folder)
