@@ -65,11 +65,10 @@ def network_per_show(catalog: CleanCatalog) -> DataFrame:
 
 def serving_catalog(catalog: CleanCatalog) -> DataFrame:
     shows = catalog.shows.filter(F.col("adult") == 0)
-    votes = catalog.votes.filter(F.col("vote_count") > 0)
-    # Repeated vote rows collapse after the join: the join output is already
-    # partitioned by show_id, so the distinct adds no shuffle of its own.
+    # Repeated vote rows collapse where they lie, so a show with very many never meets the join with them.
+    votes = catalog.votes.filter(F.col("vote_count") > 0).distinct()
     joined = (
-        shows.join(votes, "show_id").distinct()
+        shows.join(votes, "show_id")
         .join(genre_text_per_show(catalog), "show_id", "left")
         .join(network_per_show(catalog), "show_id", "left")
     )

@@ -31,13 +31,10 @@ SHOW_ATTRIBUTES = ["show_id", "name", "popularity", "number_of_seasons", "number
 def feature_groups(catalog: CleanCatalog, voted_only: bool = False) -> DataFrame:
     """Distinct (show, vote row) groups of the clean rows, before any filter."""
     shows = catalog.shows.select(*SHOW_ATTRIBUTES)
-    # Distinct after the join: the join output is partitioned by show_id, so
-    # collapsing repeated vote rows there needs no extra shuffle of the votes.
-    if voted_only:
-        joined = shows.join(catalog.votes.filter(F.col("vote_count") > 0), "show_id")
-    else:
-        joined = shows.join(catalog.votes, "show_id", "left")
-    return joined.select(*GROUP_COLUMNS).distinct()
+    # Repeated vote rows collapse where they lie, before the join.
+    votes = catalog.votes.filter(F.col("vote_count") > 0) if voted_only else catalog.votes
+    joined = shows.join(votes.distinct(), "show_id", "inner" if voted_only else "left")
+    return joined.select(*GROUP_COLUMNS)
 
 
 def build_features(catalog: CleanCatalog, labels: list[str] | None = None, strict: bool = False) -> DataFrame:

@@ -21,6 +21,7 @@ from marquee.operators.records import complete_records
 from marquee.plans.catalog import serving_catalog
 from marquee.plans.cleaning import CLEAN_COLUMNS, CleanCatalog, clean_rows, load_clean_catalog
 from marquee.plans.features import build_features, feature_groups
+from marquee.session import materialize
 from marquee.sources.tables import CatalogTables, load_catalog
 
 MEASURES = ["popularity", "number_of_seasons", "number_of_episodes", "episode_run_time", "vote_average",
@@ -158,17 +159,21 @@ def top_rows_by_popularity(catalog: CleanCatalog, n: int = 10) -> DataFrame:
     """The n most popular clean rows.
 
     Rows sort by popularity, then show_id, so the top n rows come from the top
-    n shows; only those (at most n, hence broadcast) are expanded into rows.
+    n shows; only their links (of at most n shows, hence broadcast) are read further.
     """
     order = [("popularity", "desc"), ("show_id", "asc"), ("genre_name", "asc", "nulls_first"),
              ("network_name", "asc", "nulls_first"), ("vote_count", "asc", "nulls_first"),
              ("vote_average", "asc", "nulls_first")]
-    top_shows = catalog.shows.orderBy(F.col("popularity").desc_nulls_last(), F.col("show_id").asc()).limit(n)
+    top_shows = materialize(
+        catalog.shows.orderBy(F.col("popularity").desc_nulls_last(), F.col("show_id").asc()).limit(n), "top_shows")
+    votes, genre_links, network_links = (
+        links.join(F.broadcast(top_shows.select("show_id")), "show_id", "left_semi")
+        for links in (catalog.votes, catalog.genre_links, catalog.network_links))
     narrowed = CleanCatalog(
-        shows=F.broadcast(top_shows),
-        votes=catalog.votes,
-        genre_links=catalog.genre_links,
-        network_links=catalog.network_links,
+        shows=top_shows,
+        votes=votes,
+        genre_links=genre_links,
+        network_links=network_links,
         genre_types=catalog.genre_types,
         keys=top_shows.select("show_id"),
     )
@@ -323,7 +328,6 @@ def catalog_profile_report_query(spark: SparkSession, path: str) -> DataFrame:
     from dataclasses import replace
 
     from marquee.plans.cleaning import build_clean_catalog
-    from marquee.session import materialize
 
     tables = load_catalog(spark, path)
     catalog = build_clean_catalog(tables)

@@ -118,3 +118,14 @@ def test_run_log_round_trip(spark, scratch):
     back = read_run_log(spark, f"{scratch}/log").collect()
     assert [(r.k, r.seed) for r in back] == [(3, 42), (3, 123), (5, 42), (5, 123)]
     assert sorted(map(tuple, back)) == sorted(rows)
+
+
+def test_repeated_votes_of_a_hot_show_collapse_before_the_join(spark, tables):
+    copies = spark.range(50_000).selectExpr("1L AS show_id", "8.0D AS vote_average", "100 AS vote_count")
+    hot = build_clean_catalog(tables.replace(show_votes=tables.show_votes.unionByName(copies)))
+    for build in (serving_catalog, build_features):
+        rows = build(hot)
+        assert sorted(map(str, rows.collect())) == sorted(map(str, build(build_clean_catalog(tables)).collect()))
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        votes = next(i for i, line in enumerate(plan) if "Aggregate" in line and "vote_average" in line and "vote_count" in line)
+        assert any("Join Inner" in line for line in plan[:votes])
