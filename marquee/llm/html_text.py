@@ -23,11 +23,11 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead title tr ul""".split())
 # Elements whose content is never part of an article.
-OTHER = frozenset("""aside audio button canvas datalist dialog embed footer form head iframe input label map menu meter
+OTHER = frozenset("""aside audio button canvas datalist dialog embed footer head iframe input label map menu meter
     nav noscript object option progress script select style svg template textarea title video""".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 # Words in class names and ids that mark such content.
-MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
+MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments consent cookie
     cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo
     promoted related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 # An open element that the start of another one ends, up to the elements that hold it.
@@ -39,12 +39,13 @@ SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "hidden", "named", "points", "total", "size", "linked")
+    __slots__ = ("tag", "parent", "content", "hidden", "named", "points", "total", "size", "linked", "block")
 
     def __init__(self, tag: str, parent: Element | None, hidden: bool = False):
         self.tag, self.parent, self.hidden = tag, parent, hidden
         self.content: list[Element | str] = []
-        self.named = False  # its class or id has a word of MARKS
+        self.block: Element = self if tag in BLOCKS or parent is None else parent.block  # whose text its own belongs to
+        self.named = False  # a form, or its class or id has a word of MARKS
         self.points, self.total, self.size, self.linked = 0.0, 0.0, 0, 0
 
 
@@ -63,12 +64,21 @@ def _is_other(tag: str, attributes: dict[str, str | None], inside: Element) -> b
         return True
     if tag in ("html", "body", "main"):
         return False
+    return tag == "header" and not _in_article(inside)  # the page's own, not an article's
+
+
+def _in_article(element: Element | None) -> bool:
+    while element is not None and element.tag not in ("article", "main"):
+        element = element.parent
+    return element is not None
+
+
+def _is_named(tag: str, attributes: dict[str, str | None], inside: Element) -> bool:
+    """Whether a form, or an element by its class or id, may be such content, unless the article is inside it."""
+    if tag in ("html", "body", "main", "article"):
+        return False
     names = _names(attributes)
-    if tag == "header" or "header" in names and tag == "div":  # the page's own, not an article's
-        while inside is not None and inside.tag not in ("article", "main"):
-            inside = inside.parent
-        return inside is None
-    return False
+    return tag == "form" or not MARKS.isdisjoint(names) or tag == "div" and "header" in names and not _in_article(inside)
 
 
 class Page(HTMLParser):
@@ -106,7 +116,7 @@ class Page(HTMLParser):
             self.at.content.append(" " if tag in ("br", "hr") else "")
             return
         element = Element(tag, self.at, _is_other(tag, dict(attrs), self.at))
-        element.named = tag not in ("html", "body", "main", "article") and not MARKS.isdisjoint(_names(dict(attrs)))
+        element.named = _is_named(tag, dict(attrs), self.at)
         self.at.content.append(element)
         self.at = element
         self.open[tag] += 1
@@ -136,12 +146,6 @@ def _visible(top: Element) -> Iterator[tuple[Element | str, Element, bool]]:
             stack.extend((x, node, False) for x in reversed(node.content))
 
 
-def _block(element: Element) -> Element:
-    while element.tag not in BLOCKS and element.parent is not None:
-        element = element.parent
-    return element
-
-
 def _score(root: Element) -> None:
     """Give every element its size, its linked part and the points of the paragraphs inside."""
     for node, _, over in _visible(root):
@@ -160,7 +164,7 @@ def _score(root: Element) -> None:
             n = len(SPACE.sub("", node))
             parent.size += n
             parent.linked += n if links else 0
-            own.setdefault(_block(parent), []).append(node)
+            own.setdefault(parent.block, []).append(node)
     for block, texts in own.items():
         text = "".join(texts)
         n = len(text.strip())
@@ -208,6 +212,9 @@ def _container(root: Element) -> list[Element]:
         best = root
     around = best
     while around is not None:
+        if around.tag == "article" and around.parent is not None:  # a page may hold its text in several
+            return [e for e in around.parent.content if e is around or isinstance(e, Element) and e.tag == "article"
+                    and not e.hidden and e.points and _link_density(e) < 0.5]
         if around.tag in ("article", "main"):
             return [around]
         around = around.parent
@@ -238,7 +245,7 @@ def main_text(html: str | None) -> str:
             elif skip is not None:
                 links += [node] * begun
             else:
-                if node.strip() and not re.fullmatch("h[1-6]", _block(parent).tag):
+                if node.strip() and not re.fullmatch("h[1-6]", parent.block.tag):
                     parts += [*links, " "] if links else []
                     links, begun = [], True
                 parts.append(node)
@@ -247,7 +254,7 @@ def main_text(html: str | None) -> str:
 
 
 def pages_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Add the ``text`` of every page's article; empty for null, empty and textless pages."""
+    """Add the ``text`` of every page's article, in place of a column of that name; empty for null, empty and textless pages."""
     @F.pandas_udf("string")
     def extract(html: pd.Series) -> pd.Series:
         return html.map(main_text, na_action=None).astype(object)

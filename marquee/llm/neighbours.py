@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.sampling import drawn_rows
 from marquee.session import materialize
 from marquee.sources.tables import parquet_scan, table_path
 
@@ -132,7 +133,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, n: int = 20, reca
     if length is None:
         return rows.sparkSession.createDataFrame([], f"query_id {kind}, rank int, `{id_col}` {kind}, score double")
     rows, asked = (df.where(F.size("v") == length.length).distinct() for df in (rows, asked))
-    sample = np.array([r.v for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()])
+    sample = np.array([r.v for r in drawn_rows(rows, sample_rows, "id").collect()])
     router = fit_router(sample, parts, n, recall)
 
     def routed(visits: int):

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.sampling import drawn_rows
 from marquee.llm.text_stats import FEATURES, text_stats
 from marquee.llm.tokens import slices
 from marquee.sources.tables import parquet_scan, table_path
@@ -138,7 +139,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, most_labelled: int = 2
     left out; without bad rows there are no rules.
     """
     drawn = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("label"))
-    drawn = drawn.orderBy(F.xxhash64(id_col), id_col).limit(most_labelled)
+    drawn = drawn_rows(drawn, most_labelled, id_col)
     texts = docs.select(id_col, "text").join(drawn, id_col)
     stats = with_text_stats(texts).where(~base_failed()).join(drawn, id_col).orderBy(id_col).toPandas()
     return learn_rules(stats[FEATURES], (stats["label"] == 0).to_numpy())

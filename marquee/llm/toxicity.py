@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.sampling import drawn_rows
 from marquee.session import materialize
 from marquee.sources.tables import parquet_scan, table_path
 
@@ -154,6 +155,16 @@ def _telling(counts: pd.DataFrame, n_toxic: int, n_clean: int, least_z: float) -
     return model.telling
 
 
+def _least_documents(n_toxic: int, n_clean: int, least_z: float) -> int:
+    """In how many toxic documents a word must be to reach ``least_z``, if no clean one has it."""
+    prior = np.linspace(0, 0.999, 200)
+    for n in range(1, n_toxic + 1):
+        a, b = n + prior, 1 - prior
+        if ((np.log(a / b) - log(n_toxic / n_clean)) / np.sqrt(1 / a + 1 / b)).max() >= least_z:
+            return n
+    return n_toxic + 1
+
+
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Logistic regression on one value by Newton's method, slightly held back."""
     x, beta = np.column_stack([np.ones_like(evidence), evidence]), np.zeros(2)
@@ -177,7 +188,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_00
     """
     drawn = labels.where(F.col(label_col).isNotNull()).select(
         F.col(id_col), F.col(label_col).cast("int").alias("toxic"))
-    drawn = drawn.orderBy(F.xxhash64(id_col), id_col).limit(most_labelled)
+    drawn = drawn_rows(drawn, most_labelled, id_col)
     # Copies of a text would make all of its words look telling.
     labelled = docs.select(id_col, "text").join(drawn, id_col).groupBy(F.xxhash64("text").alias("copies")).agg(
         F.min_by("text", id_col).alias("text"), F.max("toxic").alias("toxic"))
@@ -186,8 +197,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_00
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
         return ToxicityModel({}, 0.0, (-1e9, 0.0))
-    # A word in so few toxic documents cannot reach the z-score, so it need not leave the executors.
-    counts = _count_words(labelled).where("toxic >= 3").where(F.col("toxic") * n_clean > F.col("clean") * n_toxic)
+    # A word in fewer toxic documents cannot reach the z-score, so it need not leave the executors.
+    counts = _count_words(labelled).where(F.col("toxic") >= _least_documents(n_toxic, n_clean, least_z)).where(F.col("toxic") * n_clean > F.col("clean") * n_toxic)
     telling = _telling(counts.toPandas(), n_toxic, n_clean, least_z)
     model = ToxicityModel(telling, -0.05, (0.0, 1.0))
 

@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 import pytest
@@ -51,7 +52,21 @@ def test_short_sections_and_link_lists_stay():
     assert main_text(page) == f"{STORY} First source {STORY}"
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form action=x><div>{}</div><input></form></body>",
+    '<div class="page with-header">{}</div>',
+    "<main><article><p>" + STORY + "</p></article><article><p>" + STORY + "</p><p>" + STORY + "</p></article></main>",
+    '<div><div>{}</div><ol class="commentlist"><li>I saw the lake, too.</li></ol></div>',
+    "<article>{}<form>Your address, please: <input></form></article>",
+])
+def test_page_wide_forms_and_headers_and_several_articles_are_read(page):
+    assert main_text(page.format(f"<p>{STORY}</p>" * 3)) == " ".join([STORY] * 3)
+
+
 def test_very_deep_and_long_pages():
+    begin = time.process_time()
+    assert main_text("<div>" + "<b>x " * 32000).startswith("x x x")
+    assert time.process_time() - begin < 5
     assert main_text("<div>" * 20000 + STORY) == STORY
     assert main_text(f"<p>{STORY}</p>" * 5000) == " ".join([STORY] * 5000)
 
