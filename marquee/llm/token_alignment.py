@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -50,7 +51,7 @@ class Fragment:
     counts: tuple[int, int] = (0, 0)
 
     def __add__(self, after: Fragment) -> Fragment:
-        links, counts = self.links + after.links, tuple(np.add(self.counts, after.counts).tolist())
+        links, counts = self.links + after.links, (self.counts[0] + after.counts[0], self.counts[1] + after.counts[1])
         open_side = self.tail if self.ends else self.head
         joined = tuple(a + b for a, b in zip(open_side, after.head))
         if not self.ends:
@@ -116,11 +117,34 @@ class Aligner:
             yield ((a, _ends(a_parts)), (b, _ends(b_parts))) if same else None
 
     def _learn(self, words: list[str]) -> None:
-        if len(self._known) > self._most:
-            self._known.clear()
-        for word, tokens in zip(words, self.tokens(words)):
-            f = tokens and fragment(*tokens)
-            self._known[word] = f and (f.whole(), np.array(f.links, np.int64).tobytes(), *f.counts)
+        """Encode all plain words as one text, in which each begins with the only token that has a space."""
+        plain = [w for w in words if w.split() == [w] and "▁" not in w]
+        if plain:
+            text = " ".join(plain)
+            a = self._a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
+            b = self._b.encode(text, num_threads=1)
+            if b"".join(map(self._b_bytes.__getitem__, b)) == f" {text}".encode():
+                begins = [[k for k, i in enumerate(ids) if parts[i][:1] == b" "] + [len(ids)]
+                          for ids, parts in ((a, self._a_bytes), (b, self._b_bytes))]
+                for word, a1, a2, b1, b2 in zip(plain, begins[0], begins[0][1:], begins[1], begins[1][1:]):
+                    self._known[word] = self._groups(a[a1:a2], b[b1:b2])
+                words = [w for w in words if w not in self._known]
+        for word, tokens in zip(words, self.tokens(words) if words else ()):
+            self._known[word] = tokens and self._groups(tokens[0][0], tokens[1][0])
+
+    def _groups(self, a: list[int], b: list[int]) -> tuple[str, bytes, int, int]:
+        """Groups, links and numbers of tokens of a word whose bytes both tokenizers keep."""
+        groups, links, a_from, b_from, j, a_end, b_end = [], [], 0, 0, 0, 0, 0
+        for i, token in enumerate(a, 1):
+            a_end += len(self._a_bytes[token])
+            while b_end < a_end:
+                b_end += len(self._b_bytes[b[j]])
+                j += 1
+            if a_end == b_end:
+                groups.append(written(a[a_from:i], b[b_from:j]))
+                links.append(token * SHIFT + b[j - 1])
+                a_from, b_from = i, j
+        return ";".join(groups), struct.pack(f"={len(links)}q", *links), len(a), len(b)
 
     def align(self, texts: list[str | None]) -> list[tuple[str, bytes, int, int]]:
         """Groups, links and numbers of tokens of each text; none where it is empty or bytes would get lost."""
