@@ -75,7 +75,7 @@ def texts():
     rng = random.Random(2)
     letters = "ab  é́ñ数据\n\t'sS0 12.,<|endoftext|><s></s><0x41> 　\U0001f600\x1c"
     out = ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 60))) for _ in range(400)]
-    return [*out, None, "", " ", "  two  spaces ", "kept ▁ lost", "plain words, and again plain words", "x" * 3000,
+    return [*out, None, "", " ", "  two  spaces ", "kept ▁ lost", "plain words, and again plain words", "plain, words. Again! (plain) words... don't' çà, ça? ж; words...", "x" * 3000,
             "many words " * 700, "数据" * 900 + " end", "▁ " + "late " * 500, "<|endoftext|>"]
 
 
