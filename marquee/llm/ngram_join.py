@@ -156,8 +156,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest id that a row
     reaches over links, itself included.  The join is exact: no pair is lost to a cap or a
     sample.  Texts with fewer than ``n`` words count as one shingle; null, empty and blank
-    texts have none and link with nothing.  Rows that repeat an id are one document, linked
-    by each of its texts.  Rows without an id have their number of shingles and a null
+    texts have none and link with nothing.  Exact copies of a row change nothing; an id
+    should have one text, as with several its groups are not joined.  Rows without an id have their number of shingles and a null
     component; they link with nothing.  No rows give no rows; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
