@@ -54,37 +54,71 @@ def _bucket(seed: int, doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(BUCKETS))
 
 
+def _drawn(steps: Column, part: Column) -> Column:
+    """Take (bucket, size) steps in order while words are missing, leaving out each that does not fit.
+
+    Steps of over a twentieth of the words come first, so that the small ones can make up for
+    them.  Gives the words still missing, and the buckets at which taking starts and stops in turn.
+    """
+    def start(missing: Column) -> Column:
+        return F.struct(missing.alias("missing"), F.array().cast("array<bigint>").alias("buckets"))
+
+    def after(state: Column, s: Column, fits: Column, noted: Column) -> Column:
+        return F.struct(
+            F.when(fits, state["missing"] - s["size"]).otherwise(state["missing"]).alias("missing"),
+            F.when(noted, F.array_append(state["buckets"], s["bucket"])).otherwise(state["buckets"]).alias("buckets"))
+
+    def large(s: Column) -> Column:
+        return s["size"] > part / 20
+
+    def take_large(state: Column, s: Column) -> Column:
+        fits = s["size"] <= state["missing"]
+        return after(state, s, fits, fits)
+
+    def take_small(first: Column, state: Column, s: Column) -> Column:
+        taking = F.size(state["buckets"]) % 2 == 1
+        fits = ~large(s) & (s["size"] <= state["missing"])
+        takes = F.when(large(s), F.array_contains(first["buckets"], s["bucket"])).when(
+            s["size"] == 0, taking).otherwise(fits)
+        return after(state, s, fits, takes != taking)
+
+    first = F.aggregate(F.filter(steps, large), start(part), take_large)
+    # Computed once, as the element of an array, for all steps that follow.
+    return F.element_at(F.transform(F.array(first), lambda f: F.aggregate(
+        steps, start(f["missing"]), lambda state, s: take_small(f, state, s))), 1)
+
+
+def _taken(seed: int, doc_id: Column) -> Column:
+    """Whether a document's bucket lies where its source's steps are taken."""
+    return F.size(F.filter("buckets", lambda turn: turn <= _bucket(seed, doc_id))) % 2 == 1
+
+
 def _plan(sizes: DataFrame, weights, share: float, max_epochs: int, seed: int) -> DataFrame:
     """One row per source: its target, whole repetitions, and which documents come once more.
 
-    The fraction is drawn in steps of the seeded hash while it fits; what is then missing is
-    made up by the one document whose size comes closest to it.
+    The fraction is drawn in steps of the seeded hash, of which a source has at most ``BUCKETS``;
+    what is then missing is made up by the one document whose size comes closest to it.
     """
     steps = sizes.groupBy("source", _bucket(seed, F.col("id")).alias("bucket")).agg(F.sum("size").alias("size"))
     steps = materialize(steps, "mixture_steps")
-    sources = water_filling(steps.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_epochs)
-    sources = sources.withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-    sources = materialize(sources.withColumn("part", F.col("target") - F.col("whole") * F.col("source_size")),
-                          "mixture_sources")
-    filled = F.sum("size").over(Window.partitionBy("s.source").orderBy("bucket"))
+    sources = steps.groupBy("source").agg(F.sum("size").alias("source_size"),
+                                          F.array_sort(F.collect_list(F.struct("bucket", "size"))).alias("steps"))
+    sources = materialize(sources, "mixture_sources")
     same = F.col("s.source").eqNullSafe(F.col("t.source"))
-    drawn = steps.alias("t").join(sources.alias("s"), same).select("s.*", "bucket", filled.alias("filled"))
-    fits = (F.col("part") > 0) & (F.col("filled") <= F.col("part"))
-    drawn = drawn.groupBy("source", "source_size", "target", "whole", "part").agg(
-        F.coalesce(F.max(F.when(fits, F.col("bucket") + 1)), F.lit(0)).alias("cut"),
-        F.coalesce(F.max(F.when(fits, F.col("filled"))), F.lit(0)).alias("filled"))
-    drawn = materialize(drawn.select("source", "source_size", "target", "whole", "cut",
-                                     (F.col("part") - F.col("filled")).alias("missing")), "mixture_cuts")
+    targets = water_filling(sources.select("source", "source_size"), weights, share, max_epochs).withColumn(
+        "whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
+    part = F.col("target") - F.col("whole") * F.col("s.source_size")
+    drawn = targets.alias("s").join(sources.alias("t"), same).select("s.*", _drawn(F.col("steps"), part).alias("drawn"))
+    drawn = materialize(drawn.select("source", "source_size", "target", "whole", "drawn.*"), "mixture_draw")
     off = F.abs(F.col("size") - F.col("missing"))
-    last = sizes.alias("t").join(drawn.alias("s"), same).where(
-        (_bucket(seed, F.col("id")) >= F.col("cut")) & (off < F.col("missing")))
+    last = sizes.alias("t").join(drawn.alias("s"), same).where((off < F.col("missing")) & ~_taken(seed, F.col("id")))
     last = last.groupBy("s.source").agg(F.min(F.struct(off.alias("off"), "id")).alias("last"))
     return materialize(drawn.alias("s").join(last.alias("t"), same, "left").select("s.*", F.col("last.id").alias("last")),
                        "mixture_plan")
 
 
 def _copies(seed: int, doc_id: Column) -> Column:
-    once_more = (_bucket(seed, doc_id) < F.col("cut")) | F.coalesce(doc_id == F.col("last"), F.lit(False))
+    once_more = _taken(seed, doc_id) | F.coalesce(doc_id == F.col("last"), F.lit(False))
     return (F.col("whole") + once_more.cast("long")).cast("long")
 
 
@@ -99,7 +133,7 @@ def mixture(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[floa
     ``source_size``, ``target``, ``copies``) and the repeated documents with the columns of
     ``docs``.  Null and empty texts have size 0 and count as any other document; rows that
     repeat an id are drawn together; no rows give no rows.  The same seed draws the same
-    documents, however the rows are partitioned.
+    documents, however the rows are partitioned.  Rows without an id are drawn together as well.
     """
     sizes = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                                     word_count(F.col(text_col)).alias("size")), "sizes")

@@ -45,6 +45,16 @@ def test_copies_follow_the_targets(spark):
     assert dict(zip(again.doc_id, again.copies)) == dict(zip(got.doc_id, got.copies))
 
 
+def test_long_documents_do_not_end_the_draw(spark):
+    # In every source one document holds a third of the words.
+    rows = [(1000 * s + i, "w " * (600 if i == 0 else 20 + i % 9), f"s{s:02}") for s in range(40) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixture(docs, (5, 2, 1))[0].toPandas()
+    taken = (got["size"] * got.copies).groupby(got.doc_id // 1000).sum()
+    target = got.target.groupby(got.doc_id // 1000).first()
+    assert ((taken - target).abs() <= 0.02 * target).all()
+
+
 def test_empty_table(spark):
     plan, repeated = mixture(spark.createDataFrame([], "doc_id long, text string, source string"), (1,))
     assert plan.count() == 0 and repeated.count() == 0
