@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.kmeans import fit_kmeans
@@ -19,6 +19,7 @@ from marquee.plans.clustering import (
     sweep_input,
     best_run,
     cluster_features,
+    clustering_features,
     place_in_clusters,
     run_cluster_catalog,
     run_kmeans_sweep,
@@ -101,18 +102,57 @@ def tune_and_cluster(spark: SparkSession, source: str, output: str, replace: boo
     )
 
 
+def feature_drift(established: DataFrame, new: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """How far each feature's values in ``new`` differ from those in ``established``.
+
+    Per feature its mean in both parts, null for a part without rows, and the population
+    stability index over its distinct values, each counted once more than it occurs: 0 when
+    both parts have the same shares, and the same when the parts are exchanged.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                                 for c in cols])).alias("_f")
+    rows = established.select(values, F.lit(1).alias("_old")).unionByName(new.select(values, F.lit(0).alias("_old")))
+    counts = rows.groupBy("_f.feature", "_f.value").agg(F.sum("_old").alias("a"), F.sum(1 - F.col("_old")).alias("b"))
+    # From here on there is one row per distinct value of a feature.
+    whole = Window.partitionBy("feature")
+    distinct = F.count(F.lit(1)).over(whole)
+    p = (F.col("a") + 1) / (F.sum("a").over(whole) + distinct)
+    q = (F.col("b") + 1) / (F.sum("b").over(whole) + distinct)
+
+    def mean(n: str) -> Column:
+        return F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n))
+
+    drift = counts.select("*", ((p - q) * F.log(p / q)).alias("_part")).groupBy("feature").agg(
+        mean("a").alias("established_mean"), mean("b").alias("new_mean"), F.sum("_part").alias("drift"))
+    named = established.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    return named.join(drift, "feature", "left").select(
+        "feature", "established_mean", "new_mean", F.coalesce("drift", F.lit(0.0)).alias("drift"))
+
+
 # Queries over a catalog folder -------------------------------------------------
 
+NEW_SINCE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
-def cluster_new_shows_query(spark: SparkSession, path: str,
-                            since: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
-    """Cluster the shows last exported before ``since``, then place all others in that clustering."""
+
+def _dated_features(spark: SparkSession, path: str, since: dt.datetime) -> tuple[list[str], DataFrame]:
+    """The genre labels, and the feature rows with ``_known``: last exported before ``since``."""
     catalog = load_clean_catalog(spark, path)
     labels = catalog.genre_labels()
     records = current_records_without(read_table(spark, path, "shows"))
     known = F.coalesce(F.col("updated_at") < F.lit(since), F.lit(False))
-    features = materialize(
+    return labels, materialize(
         build_features(catalog, labels).join(records.select("show_id", known.alias("_known")), "show_id"), "features")
+
+
+def clustering_drift_query(spark: SparkSession, path: str, since: dt.datetime = NEW_SINCE) -> DataFrame:
+    """Drift of the clustering features from the shows last exported before ``since`` to all others."""
+    labels, features = _dated_features(spark, path, since)
+    return feature_drift(features.filter("_known"), features.filter("NOT _known"), clustering_features(labels))
+
+
+def cluster_new_shows_query(spark: SparkSession, path: str, since: dt.datetime = NEW_SINCE) -> DataFrame:
+    """Cluster the shows last exported before ``since``, then place all others in that clustering."""
+    labels, features = _dated_features(spark, path, since)
     run = cluster_features(features.filter("_known"), labels, work_dir(spark, "cluster_catalog"))
     return place_in_clusters(features.filter("NOT _known"), run)
 
