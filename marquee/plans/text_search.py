@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, MapType, StringType
 
 from marquee.operators.ordering import top_k
 from marquee.operators.records import current_records
 from marquee.plans.catalog import serving_catalog_query
-from marquee.session import work_dir
+from marquee.session import materialize, work_dir
 from marquee.sources.sinks import parquet_overwrite
 from marquee.sources.tables import read_table
 
@@ -29,6 +31,20 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(composed_lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
 
 
+@F.pandas_udf(MapType(StringType(), LongType()))
+def term_counts(found: pd.Series) -> pd.Series:
+    """How often each term occurs in one text."""
+    return found.map(lambda words: dict(Counter(words)), na_action="ignore")
+
+
+def term_rows(cut: DataFrame) -> DataFrame:
+    """How often each term occurs in each text (show_id, _t), ordered by term."""
+    # Terms are counted inside each text, and the order by term serves the sums too: rows are shuffled once.
+    counted = cut.select("show_id", F.size("_t").alias("length"), F.explode(term_counts("_t")).alias("term", "_n"))
+    return counted.repartitionByRange("term", "show_id").groupBy("term", "show_id", "length").agg(
+        F.sum("_n").alias("times")).sortWithinPartitions("term", "show_id")
+
+
 def write_term_index(documents: DataFrame, output: str, replace: bool = False) -> None:
     """Index ``documents`` (show_id, name, text) under ``output``.
 
@@ -38,10 +54,7 @@ def write_term_index(documents: DataFrame, output: str, replace: bool = False) -
     cut = documents.select("show_id", "name", terms(F.col("text")).alias("_t"))
     parquet_overwrite(cut.select("show_id", "name", F.size("_t").alias("length")), f"{output}/documents",
                       replace=replace)
-    counted = cut.select("show_id", F.size("_t").alias("length"), F.explode("_t").alias("term")).groupBy(
-        "term", "show_id", "length").agg(F.count(F.lit(1)).alias("times"))
-    ordered = counted.repartitionByRange("term", "show_id").sortWithinPartitions("term", "show_id")
-    parquet_overwrite(ordered, f"{output}/terms", replace=replace)
+    parquet_overwrite(term_rows(cut), f"{output}/terms", replace=replace)
 
 
 def search_terms(spark: SparkSession, index: str, query: list[str], n: int = 20) -> DataFrame:
@@ -66,8 +79,9 @@ def catalog_documents(spark: SparkSession, path: str) -> DataFrame:
     """Title and synopsis of every show in the serving catalog."""
     served = serving_catalog_query(spark, path).select("show_id").distinct()
     records = current_records(read_table(spark, path, "shows")).join(served, "show_id", "left_semi")
-    text = F.concat_ws(" ", "name", F.coalesce("overview", F.lit("")))
-    return records.select("show_id", "name", "overview", "popularity", text.alias("text"))
+    # Written once: the index reads the texts twice and the default query once more.
+    records = materialize(records.select("show_id", "name", "overview", "popularity"), "documents")
+    return records.withColumn("text", F.concat_ws(" ", "name", F.coalesce("overview", F.lit(""))))
 
 
 def title_synopsis_search_query(spark: SparkSession, path: str, query: str | None = None) -> DataFrame:
