@@ -87,7 +87,9 @@ def sweep_input(spark: SparkSession, source: str) -> tuple[list[str], DataFrame]
     cols = clustering_features(labels, with_popularity=False)
     # Written once: the scaling and the vectors both read the rows.
     features = materialize(build_features(catalog, labels), "features")
-    return cols, scaled_features(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every fit reads the rows many times, so only what fits and labels need is kept.
+    data = scaled_features(features, cols).select("show_id", "vote_average", "vote_count", "features")
+    return cols, data.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_cluster_catalog(spark: SparkSession, source: str, output: str, k: int = CLUSTER_K,

@@ -4,7 +4,14 @@ import numpy as np
 
 from marquee.plans import clustering, recommend
 from marquee.plans.cleaning import load_clean_catalog
-from marquee.plans.clustering import best_run, read_run_log, run_cluster_catalog, run_kmeans_sweep, saved_cluster_run
+from marquee.plans.clustering import (
+    best_run,
+    read_run_log,
+    run_cluster_catalog,
+    run_kmeans_sweep,
+    saved_cluster_run,
+    sweep_input,
+)
 from marquee.plans.features import build_features
 
 
@@ -45,3 +52,9 @@ def test_sweep_writes_its_best_run(spark, data_root, scratch, monkeypatch):
         log = run_kmeans_sweep(spark, f"{data_root}/sf0.001", f"{scratch}/sweep", replace)
     assert log.count() == 2
     assert read_run_log(spark, f"{scratch}/sweep/best_run_csv").collect() == best_run(log).collect()
+
+
+def test_sweep_keeps_only_what_fits_need(spark, data_root):
+    _, data = sweep_input(spark, f"{data_root}/sf0.001")
+    data.unpersist()
+    assert data.columns == ["show_id", "vote_average", "vote_count", "features"]
