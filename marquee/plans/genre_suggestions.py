@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from marquee.operators.records import current_records
+from marquee.operators.word_model import fit_word_models, likeliest
 from marquee.plans.cleaning import build_clean_catalog, write_parquet
 from marquee.session import materialize, work_dir
 from marquee.sources.tables import load_catalog
@@ -30,7 +32,7 @@ PENALTIES = (100.0, 0.3, 0.03)
 @dataclass
 class GenreModel:
     labels: list[str]
-    classifier: LogisticRegressionModel
+    weights: np.ndarray  # labels x word slots, the last of which stands in every show
     calibration: IsotonicRegressionModel
 
 
@@ -46,21 +48,26 @@ def shows_with_genres(spark: SparkSession, source: str) -> DataFrame:
             .withColumn("genres", F.coalesce("genres", F.array().cast("array<string>"))))
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def _slots(features: pa.Array) -> pa.Array:
+    return features.field("indices")
+
+
 def _with_words(shows: DataFrame) -> DataFrame:
+    """Add words, the slots of the words in title and synopsis, and one slot more that every show has."""
     words = F.split(F.lower(F.concat_ws(" ", "name", "overview")), r"[^\p{L}\p{N}]+")
     rows = shows.withColumn("_words", F.array_remove(words, ""))
-    return HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="_words", outputCol="features").transform(rows).drop(
-        "_words")
+    hashed = HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="_words", outputCol="_features").transform(rows)
+    return hashed.withColumn("words", F.array_append(_slots("_features"), F.lit(WORD_SLOTS))).drop("_words", "_features")
 
 
-def _named(rows: DataFrame, classifier: LogisticRegressionModel, labels: list[str]) -> DataFrame:
-    """Add the likeliest genre and the classifier's confidence in it."""
+def _named(rows: DataFrame, weights: np.ndarray, labels: list[str]) -> DataFrame:
+    """Add the likeliest genre and the model's confidence in it."""
     names = F.array(*[F.lit(label) for label in labels])
-    scored = classifier.transform(rows)
-    return scored.withColumns({
-        "genre_name": F.element_at(names, F.col("prediction").cast("int") + 1),
-        "confidence": F.round(F.array_max(vector_to_array("probability")), 3),
-    }).drop("rawPrediction", "probability", "prediction", "features")
+    return rows.withColumn("_best", likeliest("words", weights)).withColumns({
+        "genre_name": F.element_at(names, F.col("_best.label") + 1),
+        "confidence": F.round("_best.probability", 3),
+    }).drop("_best", "words")
 
 
 def _hit() -> Column:
@@ -74,36 +81,37 @@ def fit_genre_model(shows: DataFrame, labels: list[str]) -> GenreModel | None:
     best, the strongest is chosen, so words count only where they help.
     """
     names = F.array(*[F.lit(label) for label in labels])
-    known = _with_words(shows.filter(F.arrays_overlap("genres", names))).withColumn(
-        "_kept_back", F.pmod(F.xxhash64("show_id"), F.lit(10)) == 0).persist(StorageLevel.MEMORY_AND_DISK)
+    known = _with_words(shows.filter(F.arrays_overlap("genres", names))).select(
+        "words", "genres", (F.pmod(F.xxhash64("show_id"), F.lit(10)) == 0).alias("_kept_back")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         rows = {r["_kept_back"]: r["count"] for r in known.groupBy("_kept_back").count().collect()}
         if not rows:
             return None
         # Too few shows for two parts: all of them serve as both.
         fitted, checked = (known.filter("NOT _kept_back"), known.filter("_kept_back")) if len(rows) == 2 else (known, known)
-        examples = fitted.select("features", F.explode("genres").alias("_genre")).select(
-            "features", (F.array_position(names, F.col("_genre")) - 1).cast("double").alias("label")).filter("label >= 0")
-        models = [LogisticRegression(family="multinomial", regParam=p, maxIter=40).fit(examples) for p in PENALTIES]
+        examples = fitted.select("words", F.transform(
+            F.array_intersect("genres", names), lambda g: (F.array_position(names, g) - 1).cast("int")).alias("labels"))
+        models = fit_word_models(examples, WORD_SLOTS + 1, len(labels), PENALTIES)
         hits = [_named(checked, m, labels).agg(F.avg(_hit())).first()[0] for m in models]
         best = max(hits)
         error = (best * (1 - best) / rows.get(True, sum(rows.values()))) ** 0.5
-        classifier = next(m for m, share in zip(models, hits) if share >= best - error)
+        weights = next(m for m, share in zip(models, hits) if share >= best - error)
         # At most a thousand distinct confidences, however many shows there are.
-        curve = _named(checked, classifier, labels).groupBy("confidence").agg(
+        curve = _named(checked, weights, labels).groupBy("confidence").agg(
             F.avg(_hit()).alias("hits"), F.count(F.lit(1)).cast("double").alias("shows"))
         calibration = IsotonicRegression(featuresCol="confidence", labelCol="hits", weightCol="shows",
                                          predictionCol="score").fit(curve)
     finally:
         known.unpersist()
-    return GenreModel(labels, classifier, calibration)
+    return GenreModel(labels, weights, calibration)
 
 
 def save_genre_model(spark: SparkSession, model: GenreModel, output: str, replace: bool = False) -> None:
-    for name, part in (("classifier", model.classifier), ("calibration", model.calibration)):
-        writer = part.write().overwrite() if replace else part.write()
-        writer.save(f"{output.rstrip('/')}/{name}")
-    labels = spark.createDataFrame(list(enumerate(model.labels)), "position int, genre_name string")
+    writer = model.calibration.write().overwrite() if replace else model.calibration.write()
+    writer.save(f"{output.rstrip('/')}/calibration")
+    labels = spark.createDataFrame([(i, *row) for i, row in enumerate(zip(model.labels, model.weights.tolist()))],
+                                   "position int, genre_name string, weights array<double>")
     write_parquet(labels, f"{output.rstrip('/')}/genre_labels", replace)
 
 
@@ -111,13 +119,13 @@ def saved_genre_model(spark: SparkSession, output: str) -> GenreModel:
     """A fitted model, read back to name genres of new shows without fitting again."""
     out = output.rstrip("/")
     labels = spark.read.parquet(f"{out}/genre_labels").orderBy("position").collect()
-    return GenreModel([r["genre_name"] for r in labels], LogisticRegressionModel.load(f"{out}/classifier"),
+    return GenreModel([r["genre_name"] for r in labels], np.array([r["weights"] for r in labels]),
                       IsotonicRegressionModel.load(f"{out}/calibration"))
 
 
 def suggest_genres(shows: DataFrame, model: GenreModel) -> DataFrame:
     """Add genre_name, the likeliest genre, and score, the estimated probability that the show has it."""
-    named = _named(_with_words(shows), model.classifier, model.labels)
+    named = _named(_with_words(shows), model.weights, model.labels)
     return model.calibration.transform(named).drop("confidence")
 
 
